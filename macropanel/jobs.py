@@ -8,6 +8,8 @@ session's shared work folder is used, so no earlier output is ever replaced.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,24 +286,23 @@ def gap_implied_rate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neutral.rate_grid(rate_gap_panel(spark, tables_dir))
 
 
-def neutral_results(spark: SparkSession, tables_dir: str, survey_rows: DataFrame | None = None,
-                    shared: bool = True) -> DataFrame:
-    """All five neutral-rate estimates from shared intermediates, as one long table.
+def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataFrame,
+                      catalog: DataFrame, cells: DataFrame, quotes: DataFrame,
+                      shared: bool = True) -> DataFrame:
+    """All five neutral-rate estimates from the raw inputs, as one long table.
 
-    The expected real rates and the output-gap panel feed several estimates;
-    with ``shared`` they are materialised once with ``checkpoint`` (in the
-    session's shared folder) so each branch reads them instead of recomputing.
-    ``survey_rows`` replaces the survey table (used by incremental refreshes).
+    The expected real rates, the output-gap table and the bond yields feed
+    several estimates; with ``shared`` each is materialised once with
+    ``checkpoint`` (in the session's shared folder), so every branch reads
+    it instead of recomputing it, and a lost executor does not send the job
+    back to the raw scans.
     """
-    t = Tables(spark, tables_dir)
-    raw = survey_rows if survey_rows is not None else t.survey_forecasts
-    expected = survey.expected_real_rate(raw)
-    current = series.current_points(t.series_points, t.series_catalog)
+    expected = survey.expected_real_rate(survey_rows)
+    current = series.current_points(points, catalog)
     gap_table = gaps.output_gaps(
-        gaps.official_gaps(t.gap_sheet_cells), series.gdp_codes(t.series_catalog),
-        series.gdp_gap_hp(current, t.series_catalog),
-        series.gdp_gap_hamilton(current, t.series_catalog))
-    yields = bonds.proxy_yields(t.bond_quotes)
+        gaps.official_gaps(cells), series.gdp_codes(catalog),
+        series.gdp_gap_hp(current, catalog), series.gdp_gap_hamilton(current, catalog))
+    yields = bonds.proxy_yields(quotes)
     if shared:
         shared_folder(spark)
         expected = expected.checkpoint()
@@ -317,6 +318,13 @@ def neutral_results(spark: SparkSession, tables_dir: str, survey_rows: DataFrame
     )
 
 
+def neutral_results(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+    """All five neutral-rate estimates computed from the tables in ``tables_dir``."""
+    t = Tables(spark, tables_dir)
+    return neutral_estimates(spark, t.survey_forecasts, t.series_points, t.series_catalog,
+                             t.gap_sheet_cells, t.bond_quotes, shared)
+
+
 def neutral_rate_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute all five estimates and publish them as one table partitioned by result.
 
@@ -329,6 +337,48 @@ def neutral_rate_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return table.read().select(*neutral.REPORT_COLUMNS)
 
 
+def refresh_neutral_table(spark: SparkSession, tables_dir: str, root: str,
+                          survey_rows: DataFrame | None = None) -> DataFrame:
+    """Publish the neutral-rate table by economy, or refresh only what changed.
+
+    The table under ``root`` is partitioned by economy and records the newest
+    ``ingested_at`` it has seen. On a later run, economies with survey rows
+    ingested after that mark are recomputed from inputs restricted to them
+    (every estimate is computed within one economy) and their partitions are
+    replaced in one atomic commit; other economies keep their rows. Estimates
+    use the full sample, so a replaced economy may change in every quarter.
+    ``survey_rows`` replaces the survey table when given.
+    """
+    t = Tables(spark, tables_dir)
+    raw = survey_rows if survey_rows is not None else t.survey_forecasts
+    table = PublishedTable(spark, root, "economy")
+    meta = table.meta()
+    newest = raw.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if meta is None:
+        results = neutral_estimates(spark, raw, t.series_points, t.series_catalog,
+                                    t.gap_sheet_cells, t.bond_quotes)
+        table.commit(results.select(*neutral.REPORT_COLUMNS),
+                     meta=json.dumps({"high_water": newest}), replace_all=True)
+        return table.read().select(*neutral.REPORT_COLUMNS)
+    mark = json.loads(meta)["high_water"]
+    changed = raw.where(F.unix_micros("ingested_at") > F.lit(mark)).select("economy").distinct()
+    names = [r["economy"] for r in changed.collect()]
+    if names:
+        only = changed.select(F.col("economy").alias("_e"))
+
+        def restrict(df: DataFrame, col: str) -> DataFrame:
+            return df.join(only, df[col] == only["_e"], "left_semi")
+
+        catalog = restrict(t.series_catalog, "economy")
+        results = neutral_estimates(
+            spark, restrict(raw, "economy"), t.series_points.join(catalog.select("code"), "code",
+                                                                  "left_semi"),
+            catalog, restrict(t.gap_sheet_cells, "economy"), restrict(t.bond_quotes, "issuer"))
+        table.commit(results.select(*neutral.REPORT_COLUMNS),
+                     meta=json.dumps({"high_water": max(newest, mark)}), replace=names)
+    return table.read().select(*neutral.REPORT_COLUMNS)
+
+
 def neutral_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neutral.changes(neutral_results(spark, tables_dir, shared=False))
 
@@ -367,4 +417,4 @@ def real_rate_curve_hp(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "bonds", "gaps", "neutral", "series", "survey",
     "new_run_folder", "shared_folder", "hp_filter", "PublishedTable", "write_new_table", "Tables",
-    "annotations"}]
+    "annotations", "json"}]

@@ -28,10 +28,9 @@ PROXY_MATURITIES = (2035, 2045)
 LONG_BOND_MATURITY = 2045
 
 
-def parse_quotes(raw: DataFrame) -> DataFrame:
-    """Typed quotes of the distinct raw rows, dates NULL where they fail to parse."""
-    distinct = raw.select(*RAW_COLUMNS).distinct()
-    return distinct.select(
+def parse_text(rows: DataFrame) -> DataFrame:
+    """Typed columns of raw quote rows, NULL where a cell fails to parse."""
+    return rows.select(
         "bond_type", "issuer",
         day_first_date("maturity_date").alias("maturity_date"),
         day_first_date("base_date").alias("base_date"),
@@ -39,10 +38,18 @@ def parse_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
+def parse_quotes(raw: DataFrame) -> DataFrame:
+    """Typed quotes of the distinct raw rows, dates NULL where they fail to parse."""
+    return parse_text(raw.select(*RAW_COLUMNS).distinct())
+
+
+def with_valid_dates(quotes: DataFrame) -> DataFrame:
+    return quotes.where(F.col("maturity_date").isNotNull() & F.col("base_date").isNotNull())
+
+
 def typed_quotes(raw: DataFrame) -> DataFrame:
     """The curated quote table: distinct rows with both dates valid."""
-    return parse_quotes(raw).where(F.col("maturity_date").isNotNull()
-                                   & F.col("base_date").isNotNull())
+    return with_valid_dates(parse_quotes(raw))
 
 
 def quarantined_quotes(raw: DataFrame) -> DataFrame:

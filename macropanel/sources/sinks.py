@@ -7,25 +7,37 @@ and atomically. Each commit writes its partitions under a fresh data folder,
 then records, in one small Spark write, which data folder is current for every
 partition. A reader only follows the latest complete record, so a run stopped
 half way leaves no partial or repeated rows; the rerun simply commits again.
+Readers open only the live partition folders, never the superseded ones.
 One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_LOG_SCHEMA = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("dir", T.StringType()),
+    T.StructField("commit", T.StringType()),
+    T.StructField("meta", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
 
-def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the table read back."""
+
+def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    read_back: bool = True) -> DataFrame | None:
+    """Write ``df`` as Parquet to a new folder; return the table read back if asked."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path) if read_back else None
 
 
 class PublishedTable:
@@ -34,14 +46,16 @@ class PublishedTable:
     Layout under ``root``::
 
         data/commit=<id>/<partition_col>=<value>/part-*.parquet
-        log/seq=<n>/part-*.json    one row per partition: value, commit, plus
-                                   free-form ``meta`` text of the commit
+        log/seq=<n>/part-*.json    one row per live partition: value, folder
+                                   name, commit, plus the commit's ``meta`` text
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_col: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
+        # (seq, {value: (dir, commit)}, meta) of the latest commit, read once.
+        self._state: tuple[int, dict[str, tuple[str, str]], str | None] | None = None
 
     @property
     def _data(self) -> str:
@@ -51,71 +65,78 @@ class PublishedTable:
     def _log(self) -> str:
         return f"{self.root}/log"
 
-    def _log_rows(self) -> DataFrame | None:
-        schema = T.StructType([
-            T.StructField("value", T.StringType()),
-            T.StructField("commit", T.StringType()),
-            T.StructField("meta", T.StringType()),
-            T.StructField("seq", T.LongType()),
-        ])
+    def _latest(self) -> tuple[int, dict[str, tuple[str, str]], str | None]:
+        if self._state is None:
+            self._state = self._read_latest()
+        return self._state
+
+    def _read_latest(self) -> tuple[int, dict[str, tuple[str, str]], str | None]:
         try:
-            return self.spark.read.schema(schema).json(self._log)
-        except Exception as exc:  # no commit yet
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log)
+            top = log.agg(F.max("seq")).first()[0]
+        except Exception as exc:  # nothing committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return 0, {}, None
             raise
-
-    def _latest(self) -> tuple[int, list[tuple[str, str]], str | None]:
-        log = self._log_rows()
-        if log is None:
-            return 0, [], None
-        top = log.agg(F.max("seq")).first()[0]
         if top is None:
-            return 0, [], None
-        rows = log.where(F.col("seq") == top).select("value", "commit", "meta").collect()
+            return 0, {}, None
+        rows = log.where(F.col("seq") == top).collect()
         meta = next((r["meta"] for r in rows if r["meta"] is not None), None)
-        return int(top), [(r["value"], r["commit"]) for r in rows if r["value"] is not None], meta
+        live = {r["value"]: (r["dir"], r["commit"]) for r in rows if r["value"] is not None}
+        return int(top), live, meta
 
     def meta(self) -> str | None:
         """The ``meta`` text recorded by the latest commit, if any."""
         return self._latest()[2]
 
-    def commit(self, df: DataFrame, meta: str | None = None,
-               replace_all: bool = False) -> DataFrame:
+    def partitions(self) -> list[str]:
+        return sorted(self._latest()[1])
+
+    def commit(self, df: DataFrame, meta: str | None = None, replace_all: bool = False,
+               replace: Iterable[str] | None = None) -> None:
         """Replace the partitions present in ``df`` (every partition if ``replace_all``).
 
-        Partitions absent from ``df`` keep their current rows unless
-        ``replace_all`` is set, in which case they are dropped from the table.
-        The list of partitions written is read from the written data itself.
+        Partitions absent from ``df`` keep their current rows, unless
+        ``replace_all`` is set or they are listed in ``replace``, in which case
+        they are dropped. The partitions written are found by listing the
+        files of the new commit, without reading the data again.
         """
-        seq, current, _ = self._latest()
+        seq, live, _ = self._latest()
         commit_id = "c" + uuid.uuid4().hex  # a letter keeps the folder name from reading as a number
         target = f"{self._data}/commit={commit_id}"
         df.write.mode("errorifexists").partitionBy(self.partition_col).parquet(target)
-        written = (
-            self.spark.read.parquet(target).select(self.partition_col).distinct()
-            .select(F.col(self.partition_col).cast("string").alias("value")).collect()
-        )
-        mapping = {} if replace_all else dict(current)
-        for r in written:
-            mapping[r["value"]] = commit_id
-        rows = [(v, c, meta) for v, c in sorted(mapping.items(), key=lambda x: str(x[0]))]
-        if not rows:
-            rows = [(None, None, meta)]
-        entry = self.spark.createDataFrame(rows, "value string, commit string, meta string")
+        mapping = {} if replace_all else dict(live)
+        for value in replace or []:
+            mapping.pop(str(value), None)
+        for value, folder in self._written_partitions(target).items():
+            mapping[value] = (folder, commit_id)
+        rows = [(v, d, c, meta) for v, (d, c) in sorted(mapping.items())] or [(None, None, None, meta)]
+        entry = self.spark.createDataFrame(rows, "value string, dir string, commit string, meta string")
         entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/seq={seq + 1}")
-        return self.read()
-
-    def read(self) -> DataFrame:
-        """The rows of the latest commit (an empty frame before the first one)."""
-        _, current, _ = self._latest()
-        if not current:
-            raise ValueError(f"no committed data under {self.root}")
-        data = self.spark.read.option("basePath", self._data).parquet(self._data)
-        live = self.spark.createDataFrame(current, "_value string, _commit string")
-        joined = data.join(
-            F.broadcast(live),
-            (data["commit"] == live["_commit"])
-            & (data[self.partition_col].cast("string") == live["_value"]),
-        )
-        return joined.select(*[data[c] for c in data.columns if c != "commit"])
+        self._state = (seq + 1, {v: (d, c) for v, d, c, _ in rows if v is not None}, meta)
+
+    def _written_partitions(self, target: str) -> dict[str, str]:
+        marker = f"/{self.partition_col}="
+        found: dict[str, str] = {}
+        try:
+            files = self.spark.read.parquet(target).inputFiles()
+        except Exception as exc:  # an empty frame writes no partition folder
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return found
+            raise
+        for path in files:
+            if marker in path:
+                folder = path.split(marker, 1)[1].split("/", 1)[0]
+                found[unquote(folder)] = f"{self.partition_col}={folder}"
+        return found
+
+    def read(self, values: Iterable[str] | None = None) -> DataFrame:
+        """Rows of the latest commit, optionally of the given partition values only."""
+        _, live, _ = self._latest()
+        chosen = live if values is None else {str(v): live[str(v)] for v in values
+                                              if str(v) in live}
+        if not chosen:
+            raise ValueError(f"no committed partition to read under {self.root}")
+        paths = [f"{self._data}/commit={c}/{d}" for d, c in chosen.values()]
+        data = self.spark.read.option("basePath", self._data).parquet(*paths)
+        return data.drop("commit")
