@@ -32,31 +32,23 @@ from pyspark.sql import types as T
 DEFAULT_LAMBDA = 1600.0
 
 
-def hp_solve(y: np.ndarray, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
-    """HP trend of each column of ``y`` (shape n or n x m), by banded LDL'.
+def _factor(n: int, lam: float) -> tuple[list[float], list[float], list[float]]:
+    """Banded LDL' factors (d, e, f) of I + lam D'D for n >= 3 rows.
 
-    Columns holding a NaN give an all-NaN trend; other columns are unaffected.
+    L has ones on the diagonal, e below it and f two below; D is diag(d).
+    Plain Python floats: the recurrence is sequential, and scalar float
+    arithmetic is several times faster than NumPy scalars for it.
     """
-    y = np.asarray(y, dtype=float)
-    single = y.ndim == 1
-    if single:
-        y = y[:, None]
-    n, m = y.shape
-    if n < 3:
-        out = y.copy()
-        return out[:, 0] if single else out
-    r = np.zeros(n + 2)
-    r[2:n] = 1.0  # r[i + 2] = 1 when row i starts a second difference (0 <= i <= n - 3)
-    idx = np.arange(n)
-    diag = 1 + lam * (r[idx + 2] + 4 * r[idx + 1] + r[idx])
-    off1 = -2 * lam * (r[idx + 2] + r[idx + 1])
-    off2 = lam * r[idx + 2]
-    d = np.empty(n)
-    e = np.zeros(n)
-    f = np.zeros(n)
+    d = [0.0] * n
+    e = [0.0] * n
+    f = [0.0] * n
+    last = n - 3  # rows 0..n-3 start a second difference
     for i in range(n):
-        di = diag[i]
-        bi = off1[i]
+        r0 = 1.0 if i <= last else 0.0
+        r1 = 1.0 if 1 <= i <= last + 1 else 0.0
+        r2 = 1.0 if 2 <= i <= last + 2 else 0.0
+        di = 1.0 + lam * (r0 + 4.0 * r1 + r2)
+        bi = -2.0 * lam * (r0 + r1)
         if i >= 1:
             di -= e[i - 1] * e[i - 1] * d[i - 1]
             bi -= f[i - 1] * e[i - 1] * d[i - 1]
@@ -64,16 +56,21 @@ def hp_solve(y: np.ndarray, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
             di -= f[i - 2] * f[i - 2] * d[i - 2]
         d[i] = di
         e[i] = bi / di
-        f[i] = off2[i] / di
-    z = np.empty_like(y)
+        f[i] = lam * r0 / di
+    return d, e, f
+
+
+def _substitute(y: list[float], d: list[float], e: list[float], f: list[float]) -> list[float]:
+    n = len(y)
+    z = [0.0] * n
     for i in range(n):
-        zi = y[i].copy()
+        zi = y[i]
         if i >= 1:
             zi -= e[i - 1] * z[i - 1]
         if i >= 2:
             zi -= f[i - 2] * z[i - 2]
         z[i] = zi
-    t = np.empty_like(y)
+    t = [0.0] * n
     for i in range(n - 1, -1, -1):
         ti = z[i] / d[i]
         if i + 1 < n:
@@ -81,8 +78,31 @@ def hp_solve(y: np.ndarray, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
         if i + 2 < n:
             ti -= f[i] * t[i + 2]
         t[i] = ti
-    bad = np.isnan(y).any(axis=0)
-    t[:, bad] = np.nan
+    return t
+
+
+def hp_solve(y: np.ndarray, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
+    """HP trend of each column of ``y`` (shape n or n x m), by banded LDL'.
+
+    Columns holding a NaN give an all-NaN trend; other columns are unaffected.
+    The factorisation depends only on n and lam and is shared by all columns.
+    """
+    y = np.asarray(y, dtype=float)
+    single = y.ndim == 1
+    if single:
+        y = y[:, None]
+    n, m = y.shape
+    if n < 3:
+        out = y.copy()
+        return out[:, 0] if single else out
+    d, e, f = _factor(n, float(lam))
+    t = np.empty_like(y)
+    for j in range(m):
+        col = y[:, j]
+        if np.isnan(col).any():
+            t[:, j] = np.nan
+        else:
+            t[:, j] = _substitute(col.tolist(), d, e, f)
     return t[:, 0] if single else t
 
 
