@@ -8,7 +8,7 @@ from macropanel.functions.columns import (
     nan_to_null,
     percent_gap,
     quarter_cell,
-    reference_year,
+    year_plus_text,
     to_month,
     to_quarter,
     utc_date,
@@ -23,7 +23,7 @@ __all__ = [
     "nan_to_null",
     "percent_gap",
     "quarter_cell",
-    "reference_year",
+    "year_plus_text",
     "to_month",
     "to_quarter",
     "utc_date",

@@ -39,7 +39,7 @@ def percent_gap(actual: ColumnOrName, trend: ColumnOrName) -> Column:
     return (F.try_divide(_col(actual), _col(trend)) - 1) * 100
 
 
-def reference_year(d: ColumnOrName, n: int | Column) -> Column:
+def year_plus_text(d: ColumnOrName, n: int | Column) -> Column:
     """Calendar year of a date plus ``n``, as text (the survey target-year form)."""
     return (F.year(_col(d)) + n).cast("string")
 
@@ -49,7 +49,7 @@ def year_text_is(text: ColumnOrName, d: ColumnOrName, n: int | Column) -> Column
 
     Text such as ' 2027' or '2027.0' never matches.
     """
-    return _col(text) == reference_year(d, n)
+    return _col(text) == year_plus_text(d, n)
 
 
 def to_month(d: ColumnOrName) -> Column:

@@ -412,9 +412,3 @@ def real_rate_curve_hp(spark: SparkSession, tables_dir: str) -> DataFrame:
     curve = real_rate_term_structure(spark, tables_dir)
     return hp_filter(curve, ["survey_id", "economy", "calc_base", "horizon"], "date_quarter",
                      ["real_rate"], trend_names=["trend"])
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "bonds", "gaps", "neutral", "series", "survey",
-    "new_run_folder", "shared_folder", "hp_filter", "PublishedTable", "write_new_table", "Tables",
-    "annotations", "json"}]

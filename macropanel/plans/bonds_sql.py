@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bond queries, used to test the Spark plans.
+"""Expected-result SQL (DuckDB dialect) for the bond queries, used to test the Spark plans.
 
 Queries read the raw text view ``bond_quotes``; the survey rate comes from the
 view ``survey_forecasts`` where a query needs it.

@@ -16,7 +16,7 @@ from macropanel.operators.panel import to_long
 GAP_SHEET = "Chart 2.2.4"
 FIRST_DATA_ROW = 10
 # The report whose official gap fixes the quarters of the neutral-rate panel.
-REFERENCE_REPORT = "202306"
+PANEL_REPORT = "202306"
 
 
 def gap_cells(cells: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def revisions_by_report(official: DataFrame) -> DataFrame:
 
 
 def output_gaps(official: DataFrame, gdp_codes: DataFrame, hp_gaps: DataFrame,
-                hamilton_gaps: DataFrame, report: str = REFERENCE_REPORT) -> DataFrame:
+                hamilton_gaps: DataFrame, report: str = PANEL_REPORT) -> DataFrame:
     """Official, HP and Hamilton gaps on the official quarters of one report.
 
     One row per official (economy, quarter) and GDP code of the economy (code

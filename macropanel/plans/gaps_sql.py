@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the official-gap queries, used to test the Spark plans.
+"""Expected-result SQL (DuckDB dialect) for the official-gap queries, used to test the Spark plans.
 
 Queries read the raw view ``gap_sheet_cells``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for neutral-rate queries that need no trend filter."""
+"""Expected-result SQL (DuckDB dialect) for neutral-rate queries that need no trend filter."""
 
 from macropanel.plans.survey_sql import EXPECTED_REAL_RATE_SQL
 

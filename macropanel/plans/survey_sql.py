@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the survey queries, used to test the Spark plans.
+"""Expected-result SQL (DuckDB dialect) for the survey queries, used to test the Spark plans.
 
 Each constant is a complete query over the raw table registered as the view
 ``survey_forecasts``; it states the result directly, without the Spark code.

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB result of reference SQL."""
+"""Helpers to compare a Spark result with a DuckDB result of expected-result SQL."""
 
 from __future__ import annotations
 

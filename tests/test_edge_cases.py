@@ -1,4 +1,7 @@
-"""Hand-built rows for the rules that change answers: horizons, revisions, parsing, lags."""
+"""Hand-built rows for the rules that change answers: horizons, revisions, parsing, lags.
+
+Every row here, including the malformed dates and numbers, is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on the given tables and the odd tables."""
+"""Each query against its expected-result SQL in DuckDB, on the given tables and the odd tables."""
 
 import pytest
 
@@ -56,7 +56,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_expected_result_sql(spark, name, dataset):
     job, sql = CASES[name]
     folder = tables(dataset)
     columns, got = spark_rows(job(spark, folder))
