@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions import day_first_date, decimal_comma_number, fisher_real_rate, to_quarter
@@ -135,24 +135,27 @@ def breakeven(quotes: DataFrame) -> DataFrame:
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """Data-quality counts of the raw quote file per issuer and bond type."""
+    """Data-quality counts of the raw quote file per issuer and bond type.
+
+    One scan: distinct rows with their number of copies first, then all counts.
+    """
     keys = ["issuer", "bond_type"]
-    raw = raw.select(*RAW_COLUMNS)
+    counted = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     base = day_first_date("base_date")
-    per_row = raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(base.isNull(), 1)).alias("bad_base_date"),
-        F.count(F.when(day_first_date("maturity_date").isNull(), 1)).alias("bad_maturity"),
-        F.count(F.when(decimal_comma_number("buy_rate").isNull(), 1)).alias("missing_buy_rate"),
-        F.count(F.when(decimal_comma_number("sell_rate").isNull(), 1)).alias("missing_sell_rate"),
+
+    def copies(cond) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("long")
+
+    return counted.groupBy(*keys).agg(
+        F.sum("_copies").alias("rows"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        copies(base.isNull()).alias("bad_base_date"),
+        copies(day_first_date("maturity_date").isNull()).alias("bad_maturity"),
+        copies(decimal_comma_number("buy_rate").isNull()).alias("missing_buy_rate"),
+        copies(decimal_comma_number("sell_rate").isNull()).alias("missing_sell_rate"),
         F.min(base).alias("first_quote"),
         F.max(base).alias("last_quote"),
     )
-    per_distinct = raw.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
-    return per_row.join(per_distinct, keys).select(
-        *keys, "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-        "bad_base_date", "bad_maturity", "missing_buy_rate", "missing_sell_rate",
-        "first_quote", "last_quote")
 
 
 def daily_yields(quotes: DataFrame) -> DataFrame:

@@ -238,37 +238,44 @@ def latest_forecasts(current: DataFrame) -> DataFrame:
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """Data-quality counts of the raw feed per survey."""
+    """Data-quality counts of the raw feed per survey.
+
+    One scan: the raw rows are first reduced to distinct rows with their
+    number of copies (a map-side-combined aggregate), and every count follows
+    from that table.
+    """
     keys = ["survey_id", "economy"]
     raw = raw.select(*SURVEY_COLUMNS)
-    invalid = invalid_reason(raw).isNotNull()
+    counted = raw.groupBy(*SURVEY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    invalid = invalid_reason(counted).isNotNull()
     late = F.datediff(utc_date("ingested_at"), F.col("obs_date")) > LATE_AFTER_DAYS
     odd = ~F.coalesce(F.col("indicator").isin(*INDICATORS), F.lit(False))
-    per_row = raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(invalid, 1)).alias("invalid_rows"),
-        F.count(F.when(odd, 1)).alias("odd_labels"),
-        F.count(F.when(late, 1)).alias("late_rows"),
+
+    def copies(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("long")
+
+    per_survey = counted.groupBy(*keys).agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        copies(invalid).alias("invalid_rows"),
+        F.count(F.when(~invalid, 1)).alias("_distinct_valid"),
+        copies(odd).alias("odd_labels"),
+        copies(late).alias("late_rows"),
         F.min("obs_date").alias("first_obs"),
         F.max("obs_date").alias("last_obs"),
     )
-    distinct = raw.distinct()
-    per_distinct = distinct.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(~invalid, 1)).alias("distinct_valid"),
-    )
     newest = F.max("ingested_at").over(Window.partitionBy(*NATURAL_KEY))
     current = (
-        distinct.where(~invalid).withColumn("_newest", newest)
+        counted.where(~invalid).withColumn("_newest", newest)
         .where(F.col("ingested_at") == F.col("_newest"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("current_rows"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_current"))
     )
     return (
-        per_row.join(per_distinct, keys, "left").join(current, keys, "left")
+        per_survey.join(current, keys, "left")
         .select(*keys, "rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+                (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
                 "invalid_rows",
-                (F.col("distinct_valid") - F.coalesce(F.col("current_rows"), F.lit(0)))
+                (F.col("_distinct_valid") - F.coalesce(F.col("_current"), F.lit(0)))
                 .alias("superseded_rows"),
                 "odd_labels", "late_rows", "first_obs", "last_obs")
     )
