@@ -282,6 +282,13 @@ def neutral_long_bond(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bonds.long_bond_trend(bond_yield_quarterly(spark, tables_dir))
 
 
+def policy_stance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-year expected real policy rate against the survey neutral-rate proxies."""
+    raw = Tables(spark, tables_dir).survey_forecasts
+    return neutral.policy_stance(survey.real_rate_term_structure(raw),
+                                 neutral.survey_proxies(survey.expected_real_rate(raw)))
+
+
 def gap_implied_rate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neutral.rate_grid(rate_gap_panel(spark, tables_dir))
 

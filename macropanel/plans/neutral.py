@@ -52,6 +52,23 @@ def survey_proxies(expected: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFram
                    {"survey_4y": "survey_4y", "survey_1y_hp": "survey_1y_hp"})
 
 
+def policy_stance(term_structure: DataFrame, survey: DataFrame) -> DataFrame:
+    """Monetary policy stance: current-year expected real rate minus the neutral proxies.
+
+    The current-year rate is the horizon-0, 30-day-window survey real rate;
+    a positive stance means policy is expected to be tighter than neutral.
+    """
+    current = term_structure.where((F.col("calc_base") == 0) & (F.col("horizon") == 0)).select(
+        *SURVEY_SERIES, "date_quarter", F.col("real_rate").alias("real_rate_0y"))
+    neutral_wide = survey.groupBy(*SURVEY_SERIES, "date_quarter").agg(
+        F.max(F.when(F.col("proxy") == "survey_4y", F.col("values"))).alias("neutral_4y"),
+        F.max(F.when(F.col("proxy") == "survey_1y_hp", F.col("values"))).alias("neutral_1y_hp"))
+    return current.join(neutral_wide, [*SURVEY_SERIES, "date_quarter"]).select(
+        *SURVEY_SERIES, "date_quarter", "real_rate_0y", "neutral_4y", "neutral_1y_hp",
+        (F.col("real_rate_0y") - F.col("neutral_4y")).alias("stance_4y"),
+        (F.col("real_rate_0y") - F.col("neutral_1y_hp")).alias("stance_1y_hp"))
+
+
 def rate_gap_panel(expected: DataFrame, gaps: DataFrame) -> DataFrame:
     """Quarters with the four-year real rate and all three gaps, per survey and GDP code."""
     rate = at_horizon(expected, 4).withColumnRenamed("real_rate", "survey_4y")

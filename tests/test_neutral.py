@@ -165,3 +165,17 @@ def test_gap_agreement_and_persistence(spark, folder):
             assert row["pairs"].iloc[0] == len(s) - 1
             assert np.isclose(row["rho"].iloc[0], slope) and np.isclose(row["intercept"].iloc[0],
                                                                        intercept)
+
+
+def test_policy_stance_matches_its_inputs(spark, folder):
+    got = pdf(jobs.policy_stance(spark, folder))
+    curve = pdf(jobs.real_rate_term_structure(spark, folder))
+    now = curve[(curve.calc_base == 0) & (curve.horizon == 0)]
+    proxies = pdf(jobs.neutral_survey(spark, folder)).pivot(
+        index=["survey_id", "economy", "date_quarter"], columns="proxy",
+        values="values").reset_index()
+    want = now.merge(proxies, on=["survey_id", "economy", "date_quarter"])
+    assert len(got) == len(want) > 0
+    m = got.merge(want, on=["survey_id", "economy", "date_quarter"])
+    assert np.allclose(m["stance_4y"], m["real_rate"] - m["survey_4y"])
+    assert np.allclose(m["stance_1y_hp"], m["real_rate"] - m["survey_1y_hp"])
