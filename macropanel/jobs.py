@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.hp import hp_filter
 from macropanel.plans import bonds, gaps, neutral, series, survey
-from macropanel.session import new_run_folder, shared_folder
+from macropanel.session import has_shared_folder, new_run_folder
 from macropanel.sources.sinks import PublishedTable, write_new_table
 from macropanel.sources.tables import Tables
 
@@ -302,7 +302,8 @@ def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataF
     several estimates; with ``shared`` each is materialised once with
     ``checkpoint`` (in the session's shared folder), so every branch reads
     it instead of recomputing it, and a lost executor does not send the job
-    back to the raw scans.
+    back to the raw scans. Without a shared folder the branches stay in one
+    plan, where identical exchanges are computed once and reused.
     """
     expected = survey.expected_real_rate(survey_rows)
     current = series.current_points(points, catalog)
@@ -310,8 +311,7 @@ def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataF
         gaps.official_gaps(cells), series.gdp_codes(catalog),
         series.gdp_gap_hp(current, catalog), series.gdp_gap_hamilton(current, catalog))
     yields = bonds.proxy_yields(quotes)
-    if shared:
-        shared_folder(spark)
+    if shared and has_shared_folder(spark):
         expected = expected.checkpoint()
         gap_table = gap_table.checkpoint()
         yields = yields.checkpoint()

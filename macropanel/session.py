@@ -38,6 +38,15 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "mac
     return spark
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether :func:`shared_folder` can give a folder (set, or local mode)."""
+    try:
+        shared_folder(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and job outputs that all executors share.
 
