@@ -112,13 +112,33 @@ def _as_nullable(values: np.ndarray) -> pd.Series:
     return s.mask(np.isnan(values))
 
 
+def _run_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Row positions where a new series starts in rows sorted by ``keys`` (NULL equals NULL)."""
+    n = len(pdf)
+    new = np.zeros(n, dtype=bool)
+    if n:
+        new[0] = True
+    for k in keys:
+        a = pdf[k]
+        b = a.shift()
+        same = (a == b) | (a.isna() & b.isna())
+        new |= ~same.to_numpy(dtype=bool)
+    return np.flatnonzero(new)
+
+
 def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
               lam: float = DEFAULT_LAMBDA, trend_names: Sequence[str] | None = None) -> DataFrame:
     """Add the HP trend of each value column, per series, as ``trend_names``.
 
-    Output keeps only ``keys``, ``order``, ``values`` and the trends. A series
-    with a repeated ``order`` value is rejected with an error.
+    Rows are hash-partitioned by the series keys and sorted by keys and
+    ``order`` inside each partition, so every series is a consecutive run;
+    one Python call per partition (Arrow batches) then solves run after run,
+    carrying a series cut by a batch boundary into the next batch. This avoids
+    a per-series call when there are many short series. Output keeps only
+    ``keys``, ``order``, ``values`` and the trends. A series with a repeated
+    ``order`` value is rejected with an error.
     """
+    keys = list(keys)
     values = list(values)
     trend_names = list(trend_names or [f"{v}_trend" for v in values])
     cols = [*keys, order, *values]
@@ -126,18 +146,38 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     schema = T.StructType(
         [sub.schema[c] for c in cols] + [T.StructField(t, T.DoubleType()) for t in trend_names]
     )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        if pdf[order].duplicated().any():
-            raise ValueError(f"HP filter: series has a repeated {order!r} value")
-        y = pdf[values].astype("float64").to_numpy(dtype=float, na_value=np.nan)
-        trend = hp_solve(y, lam)
-        for name, col in zip(trend_names, trend.T):
-            pdf[name] = _as_nullable(col)
-        return pdf
-
-    return sub.groupBy(*keys).applyInPandas(solve, schema)
+    names = [f.name for f in schema.fields]
+
+    def solve_runs(pdf: pd.DataFrame) -> pd.DataFrame:
+        starts = list(_run_starts(pdf, keys)) + [len(pdf)]
+        y_all = pdf[values].astype("float64").to_numpy(dtype=float, na_value=np.nan)
+        trend = np.empty_like(y_all)
+        order_values = pdf[order].to_numpy()
+        for a, b in zip(starts[:-1], starts[1:]):
+            if len(set(order_values[a:b])) != b - a:
+                raise ValueError(f"HP filter: series has a repeated {order!r} value")
+            trend[a:b] = hp_solve(y_all[a:b], lam)
+        out = pdf.reset_index(drop=True)
+        for j, name in enumerate(trend_names):
+            out[name] = _as_nullable(trend[:, j])
+        return out[names]
+
+    def solve_partition(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = int(_run_starts(pdf, keys)[-1]) if keys else 0
+            carry = pdf.iloc[last:]
+            if last:
+                yield solve_runs(pdf.iloc[:last])
+        if carry is not None and len(carry):
+            yield solve_runs(carry)
+
+    spread = sub.repartition(*keys) if keys else sub.coalesce(1)
+    return spread.sortWithinPartitions(*keys, order).mapInPandas(solve_partition, schema)
 
 
 def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
