@@ -131,12 +131,19 @@ class PublishedTable:
         return found
 
     def read(self, values: Iterable[str] | None = None) -> DataFrame:
-        """Rows of the latest commit, optionally of the given partition values only."""
+        """Rows of the latest commit, optionally of the given partition values only.
+
+        The partition column comes back as text, exactly as written, rather
+        than with a type guessed from the folder names.
+        """
         _, live, _ = self._latest()
         chosen = live if values is None else {str(v): live[str(v)] for v in values
                                               if str(v) in live}
         if not chosen:
             raise ValueError(f"no committed partition to read under {self.root}")
         paths = [f"{self._data}/commit={c}/{d}" for d, c in chosen.values()]
-        data = self.spark.read.option("basePath", self._data).parquet(*paths)
+        stored = self.spark.read.parquet(paths[0]).schema
+        schema = T.StructType([*stored.fields, T.StructField("commit", T.StringType()),
+                               T.StructField(self.partition_col, T.StringType())])
+        data = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         return data.drop("commit")

@@ -57,7 +57,8 @@ class MergeTarget:
             return False
         write_new_table(self.quarantine(batch), f"{self.root}/quarantine/batch={batch_no}",
                         read_back=False)
-        incoming = self.valid(batch).withColumn(self.partition_col, to_month(self.month_of))
+        incoming = self.valid(batch).withColumn(self.partition_col,
+                                                to_month(self.month_of).cast("string"))
         touched = [str(r[0]) for r in incoming.select(self.partition_col).distinct().collect()]
         stored = set(touched) & set(self.table.partitions())
         if stored:
