@@ -277,3 +277,21 @@ def test_real_rate_curve_hp_matches_dense(spark):
     for key, g in got.groupby(["survey_id", "economy", "calc_base", "horizon"]):
         g = g.sort_values("date_quarter")
         assert np.allclose(g["trend"].to_numpy(dtype=float), hp_dense(g["real_rate"].to_numpy()))
+
+
+def test_hp_filter_series_split_across_arrow_batches(spark):
+    rng = np.random.default_rng(11)
+    rows = [(k % 3 if k else None, f"s{k}", i, float(v)) for k in range(6)
+            for i, v in enumerate(np.cumsum(rng.normal(size=23)))]
+    df = spark.createDataFrame(rows, "g int, k string, t int, v double")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5")
+    try:
+        got = hp_filter(df, ["g", "k"], "t", ["v"]).toPandas()
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == len(rows)
+    for k, g in got.groupby("k"):
+        g = g.sort_values("t")
+        assert np.allclose(g["v_trend"].to_numpy(dtype=float), hp_dense(g["v"].to_numpy()))
