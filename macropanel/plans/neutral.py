@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.hp import DEFAULT_LAMBDA, hp_filter
-from macropanel.operators.panel import to_long
+from macropanel.operators.panel import join_many, to_long
 
 # Persistence of the output gap and sensitivity of the gap to the real-rate
 # gap, both fixed rather than estimated.
@@ -122,11 +122,12 @@ def term_premium(expected: DataFrame, proxy_yields: DataFrame,
     quarters where the rate and every maturity's yield exist.
     """
     rate = at_horizon(expected, 4).where(F.col("real_rate").isNotNull())
-    joined = rate
-    for m in maturities:
-        y = proxy_yields.where(F.col("maturity_year") == m).select(
+    yields = [
+        proxy_yields.where(F.col("maturity_year") == m).select(
             F.col("issuer").alias("economy"), "date_quarter", F.col("bid_yield").alias(f"y{m}"))
-        joined = joined.join(y, ["economy", "date_quarter"])
+        for m in maturities
+    ]
+    joined = join_many([rate, *yields], ["economy", "date_quarter"])
     w = Window.partitionBy(*SURVEY_SERIES)
     adjusted = joined.select(
         *SURVEY_SERIES, "date_quarter",

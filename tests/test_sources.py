@@ -4,7 +4,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from conftest import tables
 from compare import assert_same_rows, spark_rows
