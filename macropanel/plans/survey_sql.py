@@ -25,12 +25,16 @@ SELECT survey_id, economy, indicator, indicator_detail, obs_date, target_year, c
 FROM current
 """
 
-SURVEY_HORIZON_ROWS_SQL = """
+# The horizon h is exact when the target year's text is the decimal text of year + h.
+_HORIZON = "CAST(TRY_CAST(target_year AS INTEGER) - year(obs_date) AS INTEGER)"
+_EXACT_YEAR_TEXT = "target_year = CAST(TRY_CAST(target_year AS INTEGER) AS VARCHAR)"
+
+SURVEY_HORIZON_ROWS_SQL = f"""
 SELECT survey_id, economy, indicator, obs_date, target_year, median, ingested_at,
-       CAST(h AS INTEGER) AS horizon
-FROM survey_forecasts, (VALUES (1), (4)) AS hs(h)
+       {_HORIZON} AS horizon
+FROM survey_forecasts
 WHERE indicator IN ('CPI', 'Policy rate') AND calc_base = 0 AND obs_date IS NOT NULL
-  AND target_year = CAST(year(obs_date) + h AS VARCHAR)
+  AND {_EXACT_YEAR_TEXT} AND {_HORIZON} IN (1, 4)
 """
 
 _MONTHLY = f"""{_CURRENT},
@@ -70,11 +74,11 @@ SELECT *, ((1 + policy_rate / 100) / NULLIF(1 + cpi / 100, 0) - 1) * 100 AS real
 def _real_rate_sql(by: str, horizons: str, calc_bases: str) -> str:
     return f"""
 WITH kept AS (
-    SELECT DISTINCT s.*, CAST(h AS INTEGER) AS horizon
-    FROM survey_forecasts s, (VALUES {horizons}) AS hs(h)
+    SELECT DISTINCT *, {_HORIZON} AS horizon
+    FROM survey_forecasts
     WHERE indicator IN ('CPI', 'Policy rate') AND calc_base IN ({calc_bases})
       AND obs_date IS NOT NULL AND median IS NOT NULL AND NOT isnan(median)
-      AND target_year = CAST(year(obs_date) + h AS VARCHAR)
+      AND {_EXACT_YEAR_TEXT} AND {_HORIZON} IN ({horizons})
 ),
 cur AS (
     SELECT * FROM kept
@@ -93,10 +97,10 @@ GROUP BY ALL
 """
 
 
-EXPECTED_REAL_RATE_SQL = _real_rate_sql("survey_id, economy", "(1), (4)", "0")
-REAL_RATE_TERM_STRUCTURE_SQL = _real_rate_sql("survey_id, economy, calc_base",
-                                              "(0), (1), (2), (3), (4)", "0, 1")
-EXPECTED_REAL_RATE_ECONOMY_SQL = _real_rate_sql("economy", "(1), (4)", "0")
+EXPECTED_REAL_RATE_SQL = _real_rate_sql("survey_id, economy", "1, 4", "0")
+REAL_RATE_TERM_STRUCTURE_SQL = _real_rate_sql("survey_id, economy, calc_base", "0, 1, 2, 3, 4",
+                                              "0, 1")
+EXPECTED_REAL_RATE_ECONOMY_SQL = _real_rate_sql("economy", "1, 4", "0")
 
 SURVEY_CONSENSUS_SQL = f"""
 WITH {_MONTHLY}
