@@ -126,7 +126,9 @@ class PublishedTable:
             raise
         for path in files:
             if marker in path:
-                folder = path.split(marker, 1)[1].split("/", 1)[0]
+                # File names come back as URIs: decoding once gives the folder name
+                # on disk, decoding that (Spark's own escaping) gives the value.
+                folder = unquote(path.split(marker, 1)[1].split("/", 1)[0])
                 found[unquote(folder)] = f"{self.partition_col}={folder}"
         return found
 
