@@ -55,11 +55,16 @@ class MergeTarget:
         last = self.last_batch()
         if last is not None and batch_no <= last:
             return False
-        write_new_table(self.quarantine(batch), f"{self.root}/quarantine/batch={batch_no}",
-                        read_back=False)
         incoming = self.valid(batch).withColumn(self.partition_col,
                                                 to_month(self.month_of).cast("string"))
-        touched = [str(r[0]) for r in incoming.select(self.partition_col).distinct().collect()]
+        bad = self.quarantine(batch)
+        # One small job finds the months touched and whether any row is invalid.
+        marks = incoming.select(self.partition_col).distinct().unionByName(
+            bad.select(F.lit(None).cast("string").alias(self.partition_col)).limit(1))
+        found = [r[0] for r in marks.collect()]
+        touched = [m for m in found if m is not None]
+        if len(touched) < len(found):
+            write_new_table(bad, f"{self.root}/quarantine/batch={batch_no}", read_back=False)
         stored = set(touched) & set(self.table.partitions())
         if stored:
             affected = self.table.read(stored).select(*incoming.columns)
