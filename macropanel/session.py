@@ -55,8 +55,14 @@ def shared_folder(spark: SparkSession) -> str:
     missing setting is an error, since a machine-local folder would not survive
     the loss of that machine.
     """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:  # sessions without a local SparkContext
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs") from exc
+    folder = sc.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
