@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
+from macropanel.llm import bpe, line_dedup, mixing, neighbours, quality, simhash, toxicity
+from macropanel.llm.near_vectors import near_vector_groups
+from macropanel.llm.repeats import remove_repeats
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +77,21 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Every document without the lines that fill its source's pages."""
     docs = line_dedup.drop_boilerplate(_table(spark, tables_dir, "documents"))
     return docs.select("doc_id", "source", "text", "lines_dropped")
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.expr("vec_id % 20 = 0"), k=20)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and components of every vector, within its label."""
+    return near_vector_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    left = remove_repeats(_table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["high"] - r["low"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
