@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm import bpe, line_dedup, mixing, neighbours, quality, simhash, toxicity
+from macropanel.llm.context_mixing import score_texts
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.repeats import remove_repeats
 
@@ -95,3 +96,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["high"] - r["low"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; one fold of five is held out of the learning."""
+    scored = score_texts(_table(spark, tables_dir, "documents"), learned=_fold(5) != 1)
+    return scored.select("doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
