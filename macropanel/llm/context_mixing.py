@@ -19,20 +19,26 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.llm.repeats import Digests
 from macropanel.llm.shared import materialize
 
-#: Bytes of context of each predictor, and the log2 of the slots in each one's table.
-ORDERS, SLOT_BITS = (1, 2, 3, 5), 21
+#: Bytes of context of each predictor but the last, which sees the word so far; log2 of each table's slots.
+ORDERS, SLOT_BITS = (2, 3, 5), 22
+PREDICTORS = len(ORDERS) + 1
 
-#: Weight sets, by place in a symbol's code.
+#: Weight sets, by how sure the last predictor is.
 GATES = 8
 
 #: Bits after which the weights start again from the learned ones, and between two adaptions.
 STRETCH, STEP = 4096, 64
 
 _END = 256
-_PART = 1 << 20
+_SPACES = np.array([*b" \t\n\r\x0b\x0c", _END], dtype=np.uint16)
+_LOWER = np.array([*bytes(range(256)).lower(), _END], dtype=np.uint64)
+
+_PART = 1 << 17  # small enough for a processor's cache
 _SCALE = np.float32(0.1)  # tables hold tenths of a log odd
+_GATE_OF = np.ceil(np.log2(1 + np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(float)))).clip(0, GATES - 1).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,6 @@ class Code:
     first: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
-    depth: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,12 +72,12 @@ def huffman_code(counts: np.ndarray) -> Code:
         heapq.heappush(heap, (n + m, tie, left + right))
     size = np.array([len(p) for p in paths])
     flat = np.array([step for p in paths for step in reversed(p)])
-    return Code(size, np.cumsum(size) - size, flat[:, 0].astype(np.uint32), flat[:, 1].astype(np.uint8),
-                np.concatenate([np.minimum(np.arange(n), GATES - 1) for n in size]).astype(np.uint8))
+    return Code(size.astype(np.int32), (np.cumsum(size) - size).astype(np.int32), flat[:, 0].astype(np.uint32),
+                flat[:, 1].astype(np.uint8))
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts as symbols in parts of about a megabyte: symbols, which are read, piece starts, text numbers.
+    """Texts as symbols in parts of limited size: symbols, which are read, piece starts, text numbers.
 
     A piece starts with the symbols before it, which give context but are not read again.
     """
@@ -105,8 +110,8 @@ def _joined(held, read, rows):
 def _bits(code: Code, symbols: np.ndarray, read: np.ndarray):
     """For every bit to read: places in the code's steps and the slot in each predictor's table."""
     size = np.where(read, code.size[symbols], 0)
-    total = np.cumsum(size)
-    at = np.arange(total[-1]) + np.repeat(code.first[symbols] - (total - size), size)
+    total = np.cumsum(size, dtype=np.int32)
+    at = np.arange(total[-1], dtype=np.int32) + np.repeat(code.first[symbols] - (total - size), size)
     node = code.nodes[at] * np.uint32(0x85EBCA6B)
     before, hashed, slots = symbols, np.zeros(len(symbols), dtype=np.uint32), []
     for order in range(1, max(ORDERS) + 1):
@@ -114,31 +119,39 @@ def _bits(code: Code, symbols: np.ndarray, read: np.ndarray):
         before = np.where(before == _END, np.uint16(_END), earlier) if order > 1 else earlier
         hashed = (hashed + before + np.uint32(1)) * np.uint32(0x9E3779B1)
         if order in ORDERS:
-            slot = np.repeat(hashed ^ hashed >> np.uint32(15), size)
-            slot ^= node
-            slot *= np.uint32(0xC2B2AE35)
-            slot >>= np.uint32(32 - SLOT_BITS)
-            slots.append(slot)
+            slots.append(_slots(hashed, size, node))
+    earlier = np.r_[True, np.isin(symbols[:-1], _SPACES)]
+    start = np.maximum.accumulate(np.where(earlier, np.arange(len(symbols)), 0))
+    word = Digests(_LOWER[symbols]).of(start, np.arange(len(symbols)))
+    slots.append(_slots(word.astype(np.uint32), size, node))
     return at, slots, total
 
 
+def _slots(context: np.ndarray, size: np.ndarray, node: np.ndarray) -> np.ndarray:
+    slot = np.repeat(context ^ context >> np.uint32(15), size)
+    slot ^= node
+    slot *= np.uint32(0xC2B2AE35)
+    slot >>= np.uint32(32 - SLOT_BITS)
+    return slot
+
+
 def _counted(code: Code):
     """Each task's counts of both turns per slot, in compressed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), dtype=np.int64)
+        counts = np.zeros((PREDICTORS, 2 << SLOT_BITS), dtype=np.int32)
         for batch in batches:
             for symbols, read, _, _ in _pieces([t.as_py() or b"" for t in batch.column(0)]):
                 at, slots, _ = _bits(code, symbols, read)
                 turn = code.turns[at]
                 for k, slot in enumerate(slots):
-                    counts[k] += np.bincount(slot << np.uint32(1) | turn, minlength=counts.shape[1])
+                    np.add.at(counts[k], slot << np.uint32(1) | turn, 1)
         pack = zstandard.ZstdCompressor(level=1).compress
         for k, table in enumerate(counts):
             blocks = table.reshape(-1, 1 << 16)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k] * len(blocks), type=pa.int32()), pa.array(range(len(blocks)), type=pa.int32()),
-                 pa.array([pack(b.tobytes()) for b in blocks])], ["predictor", "block", "counts"])
+                 pa.array([pack(b.astype(np.int64).tobytes()) for b in blocks])], ["predictor", "block", "counts"])
     return run
 
 
@@ -181,7 +194,7 @@ def count_contexts(texts: DataFrame, code: Code) -> np.ndarray:
                 packed.append(np.clip(np.round(np.log(n[:, 1] / n[:, 0]) / _SCALE), -127, 127).astype(np.int8).tobytes())
             yield batch.assign(counts=packed)
 
-    tables = np.zeros((len(ORDERS), 1 << SLOT_BITS), dtype=np.int8)
+    tables = np.zeros((PREDICTORS, 1 << SLOT_BITS), dtype=np.int8)
     for row in sums.select("predictor", "block", "counts").mapInPandas(odds, keys).toLocalIterator():
         part = np.frombuffer(row["counts"], dtype=np.int8)
         tables[row["predictor"], row["block"] * len(part):(row["block"] + 1) * len(part)] = part
@@ -190,14 +203,15 @@ def count_contexts(texts: DataFrame, code: Code) -> np.ndarray:
 
 def fit_weights(texts: DataFrame, code: Code, tables: np.ndarray) -> np.ndarray:
     """Weights of the predictors for each gate: every task fits its texts, bits decide what each fit counts."""
-    start = np.full((len(ORDERS), GATES), 0.4)
+    start = np.full((PREDICTORS, GATES), 0.4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for symbols, read, _, _ in _pieces([t.as_py() or b"" for t in batch.column(0)]):
                 at, slots, _ = _bits(code, symbols, read)
-                x = np.stack([tables[k][slot] for k, slot in enumerate(slots)], axis=1) * _SCALE
-                turn, gate, found = code.turns[at], code.depth[at], start.copy()
+                x = np.stack([tables[k][slot] for k, slot in enumerate(slots)], axis=1)
+                turn, gate, found = code.turns[at], _GATE_OF[x[:, -1].view(np.uint8)], start.copy()
+                x = x * _SCALE
                 for g in range(GATES):
                     xg, yg = x[gate == g], turn[gate == g]
                     for _ in range(8):
@@ -212,7 +226,7 @@ def fit_weights(texts: DataFrame, code: Code, tables: np.ndarray) -> np.ndarray:
     return np.average(np.stack(fits["weights"]), axis=0, weights=fits["bits"]).reshape(start.shape)
 
 
-def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.002) -> np.ndarray:
+def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.01) -> np.ndarray:
     """Log10 probability of each text, its end included."""
     result = np.zeros(len(texts))
     for symbols, read, first, rows in _pieces(texts):
@@ -231,16 +245,15 @@ def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.
 
         x = [spread(table[slot], np.int8) for table, slot in zip(model.tables, slots)]
         sign = spread(model.code.turns[at].astype(np.int8) * 2 - 1, np.int8)  # 0 where nothing is read
-        gate = spread(model.code.depth[at], np.uint8)
+        gate = _GATE_OF[x[-1].view(np.uint8)]
         weights = (model.weights * _SCALE).astype(np.float32)
         moved = np.zeros((len(x), shape[0], 1), dtype=np.float32)
         found = np.zeros(shape[0])
         for b in range(0, STRETCH, STEP):
-            live = slice(0, None)
-            s = sign[live, b:b + STEP]
+            s = sign[:, b:b + STEP]
             if not s.any():
                 break
-            g, parts = gate[live, b:b + STEP], [t[live, b:b + STEP].astype(np.float32) for t in x]
+            g, parts = gate[:, b:b + STEP], [t[:, b:b + STEP].astype(np.float32) for t in x]
             z = sum((w[g] + m) * t for w, m, t in zip(weights, moved, parts))
             lost = np.exp(-np.clip(s * z, -30, 30))
             found -= np.where(s != 0, np.log1p(lost), 0).sum(axis=1, dtype=np.float64)

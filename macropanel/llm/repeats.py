@@ -30,7 +30,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-class _Digests:
+class Digests:
     """Digests of any stretch of a text, from sums over its prefixes."""
 
     _power = np.cumprod(np.r_[np.uint64(1), np.full(2 * _PART, _BASE)], dtype=np.uint64)
@@ -70,7 +70,7 @@ def spans_of(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> t
     text, start, end = text[inside], start[inside], end[inside]
     anchor = (low[start] & np.uint64(2 * _PART - 1)).astype(np.int64)
     border = anchor - REACH + 1
-    digest, found = _Digests(raw), []
+    digest, found = Digests(raw), []
     for s, e, core_start, core_end in ((start, np.minimum(end, border), anchor - REACH, anchor + GRAM),
                                        (np.maximum(start, border), end, anchor, anchor - REACH + 1 + length)):
         k = s < e
