@@ -23,7 +23,7 @@ from macropanel.llm.repeats import Digests
 from macropanel.llm.shared import materialize
 
 #: Bytes of context of each predictor but the last, which sees the word so far; log2 of each table's slots.
-ORDERS, SLOT_BITS = (2, 3, 5), 22
+ORDERS, SLOT_BITS = (3, 5), 22
 PREDICTORS = len(ORDERS) + 1
 
 #: Weight sets, by how sure the last predictor is.
@@ -36,7 +36,7 @@ _END = 256
 _SPACES = np.array([*b" \t\n\r\x0b\x0c", _END], dtype=np.uint16)
 _LOWER = np.array([*bytes(range(256)).lower(), _END], dtype=np.uint64)
 
-_PART = 1 << 17  # small enough for a processor's cache
+_PART = 1 << 15  # small enough for a processor's cache
 _SCALE = np.float32(0.1)  # tables hold tenths of a log odd
 _GATE_OF = np.ceil(np.log2(1 + np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(float)))).clip(0, GATES - 1).astype(np.uint8)
 
@@ -226,41 +226,38 @@ def fit_weights(texts: DataFrame, code: Code, tables: np.ndarray) -> np.ndarray:
     return np.average(np.stack(fits["weights"]), axis=0, weights=fits["bits"]).reshape(start.shape)
 
 
-def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.01) -> np.ndarray:
-    """Log10 probability of each text, its end included."""
+def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.0006) -> np.ndarray:
+    """Log10 probability of each text, its end included.
+
+    While a text is read, the weights move by the errors that the learned ones have made so far
+    in the same stretch. So all bits are worked out side by side, and none sees a later one.
+    """
     result = np.zeros(len(texts))
+    weights = (model.weights * _SCALE).astype(np.float32)
     for symbols, read, first, rows in _pieces(texts):
         at, slots, total = _bits(model.code, symbols, read)
-        ends = np.r_[total[first[1:] - 1], total[-1]]
+        ends = np.r_[total[first[1:] - 1], total[-1]].astype(np.int64)
         size = np.diff(ends, prepend=0)
-        lanes = -(-size // STRETCH)
-        lane = np.cumsum(lanes) - lanes
-        place = np.arange(total[-1]) + np.repeat(lane * STRETCH - (ends - size), size)
-        shape = (int(lanes.sum()), STRETCH)
-
-        def spread(values: np.ndarray, dtype) -> np.ndarray:
-            wide = np.zeros(shape[0] * STRETCH, dtype=dtype)
-            wide[place] = values
-            return wide.reshape(shape)
-
-        x = [spread(table[slot], np.int8) for table, slot in zip(model.tables, slots)]
-        sign = spread(model.code.turns[at].astype(np.int8) * 2 - 1, np.int8)  # 0 where nothing is read
+        steps = -(-size // STEP)
+        number = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
+        start = np.repeat(ends - size, steps) + number * STEP
+        length = np.diff(np.r_[start, total[-1]])
+        stretch = np.maximum.accumulate(np.where(number % (STRETCH // STEP) == 0, np.arange(len(number)), 0))
+
+        sign = model.code.turns[at].astype(np.float32) * 2 - 1
+        x = [table[slot] for table, slot in zip(model.tables, slots)]
         gate = _GATE_OF[x[-1].view(np.uint8)]
-        weights = (model.weights * _SCALE).astype(np.float32)
-        moved = np.zeros((len(x), shape[0], 1), dtype=np.float32)
-        found = np.zeros(shape[0])
-        for b in range(0, STRETCH, STEP):
-            s = sign[:, b:b + STEP]
-            if not s.any():
-                break
-            g, parts = gate[:, b:b + STEP], [t[:, b:b + STEP].astype(np.float32) for t in x]
-            z = sum((w[g] + m) * t for w, m, t in zip(weights, moved, parts))
-            lost = np.exp(-np.clip(s * z, -30, 30))
-            found -= np.where(s != 0, np.log1p(lost), 0).sum(axis=1, dtype=np.float64)
-            error = s * (lost / (1 + lost))  # what was missing to certainty
-            for m, t in zip(moved, parts):
-                m += np.float32(rate) * _SCALE * _SCALE * (error * t).sum(axis=1, keepdims=True)
-        np.add.at(result, np.repeat(rows, lanes), found)
+        x = [t.astype(np.float32) for t in x]
+        z = sum(w[gate] * t for w, t in zip(weights, x))
+        error = sign / (1 + np.exp(np.clip(sign * z, -30, 30)))  # what was missing to certainty
+        moved = []
+        for t in x:
+            so_far = np.cumsum(np.r_[0, np.add.reduceat(error * t, start).astype(np.float64)])
+            move = (so_far[:-1] - so_far[stretch]) * rate * float(_SCALE) ** 2
+            moved.append(np.repeat(move.astype(np.float32), length) * t)
+        z += sum(moved)
+        lost = np.log1p(np.exp(np.clip(-sign * z, -30, 30)))
+        np.subtract.at(result, np.repeat(rows, steps), np.add.reduceat(lost, start).astype(np.float64))
     return result / np.log(10)
 
 
