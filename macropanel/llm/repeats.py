@@ -189,7 +189,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text",
     texts = docs.select("doc_id", data.alias("data")).withColumn("key", F.xxhash64("data"))
     spans = materialize(text_spans(texts.where(F.length("data") >= length), length), "spans")
     recurring = materialize(spans.groupBy("core").count().where("count > 1").select("core"), "cores")
-    live = materialize(spans.join(recurring, "core", "left_semi").groupBy("core", "full", "key", "start")
+    # Written before it is counted, so that a hot core can be split over join tasks.
+    live = materialize(spans.join(recurring, "core", "left_semi"), "recurring")
+    live = materialize(live.groupBy("core", "full", "key", "start")
                        .agg(F.count("*").alias("copies"), F.first("windows").alias("windows")), "recurring-spans")
     classes = live.groupBy("core", "full").agg(F.sum("copies").alias("copies"), F.first("windows").alias("windows"),
                                                F.min(F.struct("key", "start")).alias("at"))
