@@ -1,16 +1,7 @@
-import os
-
 import pytest
 
 from macropanel.session import local_session
 
-# Folder holding the scale-factor folders (sf0.001, sf0.01, sf0.1) and 'odd'.
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

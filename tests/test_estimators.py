@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from data_folder import tables
 from compare import duckdb_views
 from macropanel import jobs
 from macropanel.operators.hp import hp_filter, hp_filter_long, hp_solve

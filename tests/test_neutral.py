@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import tables
+from data_folder import tables
 from compare import assert_same_rows, duckdb_views, spark_rows
 from macropanel import jobs
 from macropanel.plans import gaps_sql, series_sql, survey_sql

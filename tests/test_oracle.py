@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from data_folder import tables
 from compare import assert_same_rows, duck_rows, duckdb_views, spark_rows
 from macropanel import jobs
 from macropanel.plans import bonds_sql, gaps_sql, neutral_sql, series_sql, survey_sql

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from conftest import tables
+from data_folder import tables
 from macropanel import jobs
 
 PYTHON_NODES = ("FlatMapGroupsInPandas", "MapInPandas", "ArrowEvalPython", "BatchEvalPython")

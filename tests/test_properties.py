@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import tables
+from data_folder import tables
 from macropanel import jobs
 from macropanel.operators.hp import hp_filter, hp_solve
 from macropanel.operators.regression import lag_regression

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from data_folder import tables
 from compare import assert_same_rows, spark_rows
 from macropanel import jobs
 from macropanel.sources.sinks import PublishedTable

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 
-from conftest import tables
+from data_folder import tables
 from compare import assert_same_rows, spark_rows
 from macropanel.sources.files import read_quote_csv, read_survey_json, scan_series
 from macropanel.sources.tables import read_table
