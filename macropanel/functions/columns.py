@@ -86,10 +86,10 @@ def decimal_comma_number(c: ColumnOrName) -> Column:
 
 
 def decimal_number(c: ColumnOrName) -> Column:
-    """Parse a number written with '.' or ',' as decimal mark, ignoring surrounding spaces."""
+    """Parse a number written with '.' or ',' as decimal mark, with or without an exponent; spaces around it are ignored."""
     t = F.trim(_col(c))
     return F.when(
-        t.rlike(r"^[+-]?[0-9]+([.,][0-9]+)?$"),
+        t.rlike(r"^[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)?$"),
         F.regexp_replace(t, ",", ".").try_cast("double"),
     )
 

@@ -368,6 +368,7 @@ def refresh_neutral_table(spark: SparkSession, tables_dir: str, root: str,
                      meta=json.dumps({"high_water": newest}), replace_all=True)
         return table.read().select(*neutral.REPORT_COLUMNS)
     mark = json.loads(meta)["high_water"]
+    mark = -(1 << 62) if mark is None else mark  # no survey row was there yet
     changed = raw.where(F.unix_micros("ingested_at") > F.lit(mark)).select("economy").distinct()
     names = [r["economy"] for r in changed.collect()]
     if names:

@@ -119,13 +119,22 @@ def _run_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
     if n:
         new[0] = True
     for k in keys:
-        a = pdf[k]
-        b = a.shift()
-        same = (a == b) | (a.isna() & b.isna())
-        new |= ~same.to_numpy(dtype=bool)
+        values, missing = pdf[k].to_numpy(), pdf[k].isna().to_numpy()
+        new[1:] |= ~((values[1:] == values[:-1]) | (missing[1:] & missing[:-1])).astype(bool)
     return np.flatnonzero(new)
 
 
+def _keys_as_text(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Integer keys as text: pandas holds integers with NULLs as floats, which merges large ones."""
+    whole = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    return df.withColumns({k: F.col(k).cast("string") for k in keys if isinstance(df.schema[k].dataType, whole)})
+
+
+def _keys_restored(result: DataFrame, original: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return result.withColumns({k: F.col(k).cast(original.schema[k].dataType) for k in keys
+                               if original.schema[k].dataType != result.schema[k].dataType})
+
+
 def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
               lam: float = DEFAULT_LAMBDA, trend_names: Sequence[str] | None = None) -> DataFrame:
     """Add the HP trend of each value column, per series, as ``trend_names``.
@@ -142,7 +151,7 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     values = list(values)
     trend_names = list(trend_names or [f"{v}_trend" for v in values])
     cols = [*keys, order, *values]
-    sub = df.select(*cols)
+    sub = _keys_as_text(df.select(*cols), keys)
     schema = T.StructType(
         [sub.schema[c] for c in cols] + [T.StructField(t, T.DoubleType()) for t in trend_names]
     )
@@ -177,12 +186,13 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
             yield solve_runs(carry)
 
     spread = sub.repartition(*keys) if keys else sub.coalesce(1)
-    return spread.sortWithinPartitions(*keys, order).mapInPandas(solve_partition, schema)
+    solved = spread.sortWithinPartitions(*keys, order).mapInPandas(solve_partition, schema)
+    return _keys_restored(solved, df, keys)
 
 
 def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
                    lam: float = DEFAULT_LAMBDA, trend_name: str = "trend",
-                   chunk_rows: int = 2048, margin_rows: int = 320,
+                   chunk_rows: int = 2048, margin_rows: int | None = None,
                    block: str | None = None) -> DataFrame:
     """HP trend of long series, solved in overlapping chunks of bounded size.
 
@@ -192,9 +202,11 @@ def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
     ``order``. Each row joins the solve windows of every chunk whose core lies
     within ``margin_rows`` of it; each chunk returns only its core rows.
     Series with at most ``chunk_rows + margin_rows`` rows are solved exactly.
+    The influence of a row fades over a distance that grows with the fourth root
+    of ``lam``; the default margin follows it (320 rows at 1600).
     """
     cols = [*keys, order, value]
-    sub = df.select(*cols).withColumn(
+    sub = _keys_as_text(df.select(*cols), keys).withColumn(
         "_block", F.col(block) if block else F.year(order)
     )
     counts = sub.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -211,7 +223,8 @@ def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
         sub.join(counts, [*keys, "_block"])
         .withColumn("_idx", F.col("_offset") + F.row_number().over(in_block) - 1)
     )
-    size, margin = int(chunk_rows), int(margin_rows)
+    size = int(chunk_rows)
+    margin = int(margin_rows or np.ceil(320 * max(1.0, lam / 1600) ** 0.25))
     last_chunk = F.floor((F.col("_n") - 1) / size)
     first = F.greatest(F.lit(0), F.ceil((F.col("_idx") - margin - size + 1) / size))
     last = F.least(last_chunk, F.floor((F.col("_idx") + margin) / size))
@@ -233,4 +246,4 @@ def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
         out[trend_name] = _as_nullable(trend[core.to_numpy()])
         return out
 
-    return assigned.groupBy(*keys, "_chunk").applyInPandas(solve, schema)
+    return _keys_restored(assigned.groupBy(*keys, "_chunk").applyInPandas(solve, schema), df, keys)

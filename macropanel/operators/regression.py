@@ -4,12 +4,11 @@ Hamilton (2018) replaces the HP filter by the fitted values of a regression of
 y_t on an intercept and y_{t-h}, ..., y_{t-h-p+1}; with quarterly data h = 8 and
 p = 4, so the regressors are the levels 8 to 11 rows back.
 
-The fit runs as a Spark aggregation: lags come from a window over each series,
-and one grouped aggregate gathers the means and centred (co)variances of the
-complete rows; partial aggregation keeps the shuffle to one small row per
-series and partition. Only the 4 x 4 solve of each series runs in Python,
-vectorised over a batch of series. The solution is the least-squares solution
-of minimum Euclidean norm over all coefficients, intercept included, so exactly
+Lags come from a window over each series; the complete rows of a series, whose
+number the calendar bounds, are gathered in one array. The fit works on those
+rows themselves: covariances would square the condition number and lose real
+directions of smooth series. The solution is the least-squares solution of
+minimum Euclidean norm over all coefficients, intercept included, so exactly
 collinear lags (a straight-line series) still get a unique answer; fitted
 values are the same for every least-squares solution.
 """
@@ -28,83 +27,44 @@ from macropanel.operators.panel import add_lags
 
 HAMILTON_LAGS = (8, 9, 10, 11)
 
-# Eigenvalues of the centred regressor covariance below this share of the
-# largest are treated as exact collinearity.
-RANK_TOLERANCE = 1e-10
 
-
-def lag_moments(lagged: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:
-    """Count, means and population (co)variances of the complete rows per series."""
+def lag_rows(lagged: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:
+    """One row per series: its complete rows as arrays of [y, x...], in any order."""
     complete = lagged.where(F.col(y).isNotNull() & ~F.isnan(y))
     for x in xs:
         complete = complete.where(F.col(x).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("n_obs"), F.avg(y).alias("y_mean"), F.var_pop(y).alias("y_var")]
-    aggs += [F.avg(x).alias(f"m_{x}") for x in xs]
-    aggs += [F.covar_pop(x, y).alias(f"cy_{x}") for x in xs]
-    for i, a in enumerate(xs):
-        for b in xs[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"c_{a}_{b}"))
-    return complete.groupBy(*keys).agg(*aggs)
-
-
-def _solve_batch(pdf: pd.DataFrame, xs: Sequence[str]) -> pd.DataFrame:
-    k = len(xs)
-    rows = len(pdf)
-    cov = np.zeros((rows, k, k))
-    for i, a in enumerate(xs):
-        for j in range(i, k):
-            v = pdf[f"c_{a}_{xs[j]}"].to_numpy(dtype=float)
-            cov[:, i, j] = v
-            cov[:, j, i] = v
-    cy = np.stack([pdf[f"cy_{x}"].to_numpy(dtype=float) for x in xs], axis=1)
-    xbar = np.stack([pdf[f"m_{x}"].to_numpy(dtype=float) for x in xs], axis=1)
-    ybar = pdf["y_mean"].to_numpy(dtype=float)
-    yvar = pdf["y_var"].to_numpy(dtype=float)
-
-    eig, vec = np.linalg.eigh(cov)
-    top = np.maximum(eig.max(axis=1, keepdims=True), 0.0)
-    keep = eig > RANK_TOLERANCE * top
-    inv = np.where(keep, 1.0 / np.where(keep, eig, 1.0), 0.0)
-    proj_c = np.einsum("rij,rj->ri", vec.transpose(0, 2, 1), cy)
-    slope = np.einsum("rij,rj->ri", vec, inv * proj_c)  # minimum-norm slopes
-    # Move along the null space of the covariance to minimise the norm of
-    # (intercept, slopes) together; a no-op when the lags are not collinear.
-    null_proj = np.einsum("rij,rj,rkj->rik", vec, (~keep).astype(float), vec)
-    px = np.einsum("rij,rj->ri", null_proj, xbar)
-    a_p = ybar - np.einsum("ri,ri->r", xbar, slope)
-    slope = slope + (a_p / (1.0 + np.einsum("ri,ri->r", xbar, px)))[:, None] * px
-    intercept = ybar - np.einsum("ri,ri->r", xbar, slope)
-    explained = np.einsum("ri,ri->r", cy, slope)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        r2 = np.where(yvar > 0, explained / np.where(yvar > 0, yvar, 1.0), np.nan)
-    out = pdf.drop(columns=[c for c in pdf.columns if c.startswith(("c_", "cy_", "y_var"))])
-    out["intercept"] = intercept
-    for i, x in enumerate(xs):
-        out[f"b_{x}"] = slope[:, i]
-    out["r2"] = pd.Series(r2, dtype="Float64").mask(np.isnan(r2))
-    return out
-
-
-def solve_lag_regression(moments: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
-    """Coefficients per series from :func:`lag_moments`, with means kept for prediction.
+    values = F.array(*[F.col(c).cast("double") for c in [y, *xs]])
+    return complete.groupBy(*keys).agg(F.sort_array(F.collect_list(values)).alias("rows"))
+
+
+def fit_rows(rows: np.ndarray) -> tuple[float, ...]:
+    """n_obs, means of y and x, intercept, slopes and R2 of the fit of column 0 on the others."""
+    y, x = rows[:, 0], rows[:, 1:]
+    coefs = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y, rcond=None)[0]
+    # Refitting the residual removes the rounding of large levels.
+    rest = y - coefs[0] - x @ coefs[1:]
+    coefs += np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), rest, rcond=None)[0]
+    spread = ((y - y.mean()) ** 2).sum()
+    left = ((y - coefs[0] - x @ coefs[1:]) ** 2).sum()
+    r2 = 1 - left / spread if y.min() < y.max() else None
+    return (len(y), y.mean(), *x.mean(axis=0), *coefs, r2)
+
+
+def solve_lag_regression(series: DataFrame, keys: Sequence[str], xs: Sequence[str]) -> DataFrame:
+    """Coefficients per series from :func:`lag_rows`, with means kept for prediction.
 
     Columns: keys, n_obs, y_mean, m_<x>..., intercept, b_<x>..., r2 (NULL when y is constant).
     """
-    fields = [moments.schema[c] for c in keys]
-    fields += [T.StructField("n_obs", T.LongType()), T.StructField("y_mean", T.DoubleType())]
-    fields += [T.StructField(f"m_{x}", T.DoubleType()) for x in xs]
-    fields += [T.StructField("intercept", T.DoubleType())]
-    fields += [T.StructField(f"b_{x}", T.DoubleType()) for x in xs]
-    fields += [T.StructField("r2", T.DoubleType())]
-    schema = T.StructType(fields)
-    names = [f.name for f in fields]
+    names = ["y_mean", *[f"m_{x}" for x in xs], "intercept", *[f"b_{x}" for x in xs], "r2"]
+    fit_type = T.StructType([T.StructField("n_obs", T.LongType())]
+                            + [T.StructField(n, T.DoubleType()) for n in names])
 
-    def solve(batches):
-        for pdf in batches:
-            if len(pdf):
-                yield _solve_batch(pdf, xs)[names]
+    @F.pandas_udf(fit_type)
+    def fit(rows: pd.Series) -> pd.DataFrame:
+        fits = [fit_rows(np.stack(r)) for r in rows]
+        return pd.DataFrame(fits, columns=fit_type.names).astype({"r2": "Float64"})
 
-    return moments.mapInPandas(solve, schema)
+    return series.withColumn("fit", fit("rows")).select(*keys, "fit.*")
 
 
 def lag_regression(df: DataFrame, keys: Sequence[str], order: str, value: str,
@@ -116,7 +76,7 @@ def lag_regression(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """
     lagged = add_lags(df, keys, order, value, lags)
     xs = [f"lag{n}" for n in lags]
-    coefs = solve_lag_regression(lag_moments(lagged, keys, value, xs), keys, xs)
+    coefs = solve_lag_regression(lag_rows(lagged, keys, value, xs), keys, xs)
     return lagged, coefs
 
 

@@ -13,6 +13,7 @@ One writer at a time is assumed.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -30,6 +31,17 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def new_attempt() -> str:
+    """Name of a partition folder for one attempt to write; later attempts sort last."""
+    return f"attempt=a{time.time_ns():020d}{uuid.uuid4().hex}"
+
+
+def latest_attempts(df: DataFrame, batch_col: str) -> DataFrame:
+    """Rows of the last attempt at each batch: a batch that was written again counts once."""
+    last = df.groupBy(batch_col).agg(F.max("attempt").alias("attempt"))
+    return df.join(last, [batch_col, "attempt"], "left_semi").drop("attempt")
+
+
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                     read_back: bool = True) -> DataFrame | None:
     """Write ``df`` as Parquet to a new folder; return the table read back if asked."""
@@ -46,7 +58,7 @@ class PublishedTable:
     Layout under ``root``::
 
         data/commit=<id>/<partition_col>=<value>/part-*.parquet
-        log/seq=<n>/part-*.json    one row per live partition: value, folder
+        log/seq=<n>/attempt=<id>/part-*.json    one row per live partition: value, folder
                                    name, commit, plus the commit's ``meta`` text
     """
 
@@ -112,7 +124,8 @@ class PublishedTable:
             mapping[value] = (folder, commit_id)
         rows = [(v, d, c, meta) for v, (d, c) in sorted(mapping.items())] or [(None, None, None, meta)]
         entry = self.spark.createDataFrame(rows, "value string, dir string, commit string, meta string")
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/seq={seq + 1}")
+        # A folder per attempt: what a stopped write left behind is not in the way of the next.
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/seq={seq + 1}/{new_attempt()}")
         self._state = (seq + 1, {v: (d, c) for v, d, c, _ in rows if v is not None}, meta)
 
     def _written_partitions(self, target: str) -> dict[str, str]:

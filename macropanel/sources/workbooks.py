@@ -42,6 +42,22 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
+def _column_number(name: str) -> int:
+    """1 for A, 27 for AA."""
+    number = 0
+    for letter in name:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+def _column_name(number: int) -> str:
+    name = ""
+    while number:
+        number, letter = divmod(number - 1, 26)
+        name = chr(ord("A") + letter) + name
+    return name
+
+
 def _number_text(raw: str) -> str:
     value = float(raw)
     return str(int(value)) if value.is_integer() and abs(value) < 1e15 else repr(value)
@@ -75,26 +91,29 @@ def read_sheet_rows(content: bytes, sheet: str, skip_rows: int,
             root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.iter(f"{{{NS['m']}}}si")]
         root = ElementTree.fromstring(book.read(path))
-    out = []
+    out, number = [], 0
     for row in root.iter(f"{{{NS['m']}}}row"):
-        number = int(row.get("r"))
+        number = int(row.get("r") or number + 1)  # rows and cells may leave out where they stand
         if number <= skip_rows:
             continue
         values = dict.fromkeys(columns)
+        place = 0
         for c in row.iter(f"{{{NS['m']}}}c"):
             m = _REF.match(c.get("r", ""))
-            if not m or m.group(1) not in values:
+            place = _column_number(m.group(1)) if m else place + 1
+            column = _column_name(place)
+            if column not in values:
                 continue
             kind = c.get("t")
             v = c.find("m:v", NS)
             if kind == "s" and v is not None:
-                values[m.group(1)] = shared[int(v.text)]
+                values[column] = shared[int(v.text)]
             elif kind == "inlineStr":
-                values[m.group(1)] = _text(c)
+                values[column] = _text(c)
             elif kind in ("str", "b") and v is not None:
-                values[m.group(1)] = v.text
+                values[column] = v.text
             elif v is not None and v.text is not None:
-                values[m.group(1)] = _number_text(v.text)
+                values[column] = _number_text(v.text)
         if any(x not in (None, "") for x in values.values()):
             out.append((number, [values[c] for c in columns]))
     return out

@@ -9,13 +9,14 @@ neither loses nor double-counts rows whatever the point of the stop.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from macropanel.sources.sinks import latest_attempts, new_attempt
+
 
 class UpdateLog:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
@@ -26,11 +27,11 @@ class UpdateLog:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         (updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("errorifexists")
-         .parquet(f"{self.root}/updates/attempt=a{uuid.uuid4().hex}"))
+         .parquet(f"{self.root}/updates/{new_attempt()}"))
 
     def read(self) -> DataFrame:
         """Current rows: per key, those written by the latest batch."""
-        log = self.spark.read.parquet(f"{self.root}/updates").drop("attempt")
+        log = latest_attempts(self.spark.read.parquet(f"{self.root}/updates"), "batch_id")
         newest = F.max("batch_id").over(Window.partitionBy(*self.keys))
         return (log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
                 .drop("_newest", "batch_id").distinct())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from macropanel.functions import to_month
 from macropanel.operators.latest import latest_distinct_rows
 from macropanel.plans import series, survey
-from macropanel.sources.sinks import PublishedTable, write_new_table
+from macropanel.sources.sinks import latest_attempts, new_attempt, PublishedTable, write_new_table
 
 
 class MergeTarget:
@@ -64,7 +64,7 @@ class MergeTarget:
         found = [r[0] for r in marks.collect()]
         touched = [m for m in found if m is not None]
         if len(touched) < len(found):
-            write_new_table(bad, f"{self.root}/quarantine/batch={batch_no}", read_back=False)
+            write_new_table(bad, f"{self.root}/quarantine/batch={batch_no}/{new_attempt()}", read_back=False)
         stored = set(touched) & set(self.table.partitions())
         if stored:
             affected = self.table.read(stored).select(*incoming.columns)
@@ -73,6 +73,10 @@ class MergeTarget:
         self.table.commit(merged, meta=json.dumps({"last_batch": batch_no}))
         return True
 
+    def quarantined(self) -> DataFrame:
+        """Rows left out of the table, each batch as its last attempt wrote it."""
+        return latest_attempts(self.spark.read.parquet(f"{self.root}/quarantine"), "batch")
+
     def apply_all(self, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
         for batch_no, batch in batches:
             self.apply(batch_no, batch)
