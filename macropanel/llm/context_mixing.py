@@ -1,9 +1,11 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-Symbols (bytes, and an end) are spelled in bits by a Huffman code. For each bit several predictors,
-one per context length, look up how often it was 1 in training where the same context and the same
-bits came before. Their log odds are added with weights gated by the place in the code, and
-the weights keep adapting while a text is read. The bits' log probabilities sum to the text's.
+A text is read as lower-cased words and an end. Common words are symbols of their own, others are
+spelled byte by byte, so every text can be scored. Symbols are written in bits by a Huffman code.
+For each bit several predictors tell how often it was 1 in training: after any context, near the same
+common word (which tells language and topic), and after the same word or letters. Their log odds are
+added with weights gated by how sure the last predictor is, and the weights keep adapting while a
+text is read. The bits' log probabilities sum to the text's.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -19,139 +22,179 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.repeats import Digests
 from macropanel.llm.shared import materialize
 
-#: Bytes of context of each predictor but the last, which sees the word so far; log2 of each table's slots.
-ORDERS, SLOT_BITS = (3, 5), 22
-PREDICTORS = len(ORDERS) + 1
+#: Symbols: 0 to 255 spell a word (a space ends it), 256 ends a text, common words follow by rank.
+END = 256
+
+#: Predictors: one without context, two with hashed contexts.
+PREDICTORS = 3
 
 #: Weight sets, by how sure the last predictor is.
 GATES = 8
 
-#: Bits after which the weights start again from the learned ones, and between two adaptions.
-STRETCH, STEP = 4096, 64
-
-_END = 256
-_SPACES = np.array([*b" \t\n\r\x0b\x0c", _END], dtype=np.uint16)
-_LOWER = np.array([*bytes(range(256)).lower(), _END], dtype=np.uint64)
+#: Symbols after which the weights start again from the learned ones.
+STRETCH = 512
 
-_PART = 1 << 15  # small enough for a processor's cache
+_PART = 1 << 14  # symbols whose bits are worked out together; their arrays fit a processor's cache
+_GROUP = 1 << 20  # bytes of text that are cut into words together
 _SCALE = np.float32(0.1)  # tables hold tenths of a log odd
 _GATE_OF = np.ceil(np.log2(1 + np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(float)))).clip(0, GATES - 1).astype(np.uint8)
+_MIX = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class Code:
-    """The nodes that lead to each symbol in a binary tree, and the turns taken there."""
+    """The steps that lead to each symbol in a binary tree (2 * node + turn), and each node's log odds."""
 
     size: np.ndarray
     first: np.ndarray
-    nodes: np.ndarray
-    turns: np.ndarray
+    steps: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
 class MixingModel:
+    vocabulary: dict[bytes, int]  # the empty word stands for a text's end
     code: Code
-    tables: np.ndarray   # int8: predictor, slot
+    tables: np.ndarray   # int8: hashed predictor, slot
     weights: np.ndarray  # predictor, gate
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Some texts as symbols, with the contexts in which each symbol stands."""
+
+    ids: np.ndarray        # of every word and end; -1: spelled
+    text_ids: np.ndarray   # where each text starts in ids
+    symbols: np.ndarray
+    contexts: list[np.ndarray]
+    texts: np.ndarray      # where each text starts in symbols
+
+
+def _tenths(odds: np.ndarray) -> np.ndarray:
+    return np.clip(np.round(odds / _SCALE), -127, 127).astype(np.int8)
+
+
 def huffman_code(counts: np.ndarray) -> Code:
-    """A code for every symbol; rare ones count as one in 2^16 at least, which bounds its depth."""
-    least = max(1, int(counts.sum()) >> 16)
-    heap = [(max(int(n), least), s, (s,)) for s, n in enumerate(counts)]
-    paths: list[list[tuple[int, int]]] = [[] for _ in heap]
+    """A code for every symbol; rare ones count as one in 2^24 at least, which bounds its depth."""
+    n, least = len(counts), max(1, int(counts.sum()) >> 24)
+    heap = [(max(c, least), s) for s, c in enumerate(counts.tolist())]
     heapq.heapify(heap)
-    for node in range(len(counts) - 1):
-        (n, _, left), (m, tie, right) = heapq.heappop(heap), heapq.heappop(heap)
-        for turn, side in enumerate((left, right)):
-            for symbol in side:
-                paths[symbol].append((node, turn))
-        heapq.heappush(heap, (n + m, tie, left + right))
-    size = np.array([len(p) for p in paths])
-    flat = np.array([step for p in paths for step in reversed(p)])
-    return Code(size.astype(np.int32), (np.cumsum(size) - size).astype(np.int32), flat[:, 0].astype(np.uint32),
-                flat[:, 1].astype(np.uint8))
-
-
-def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts as symbols in parts of limited size: symbols, which are read, piece starts, text numbers.
-
-    A piece starts with the symbols before it, which give context but are not read again.
-    """
-    held, read, rows, total = [], [], [], 0
-    ahead = max(ORDERS)
-    for row, text in enumerate(texts):
-        for offset in range(0, max(1, len(text)), _PART):
-            data = np.frombuffer(text, dtype=np.uint8)[max(0, offset - ahead):offset + _PART].astype(np.uint16)
-            lead = min(offset, ahead)
-            if not offset:
-                data, lead = np.r_[np.uint16(_END), data], 1
-            if offset + _PART >= len(text):
-                data = np.r_[data, np.uint16(_END)]
-            held.append(data)
-            read.append(np.arange(len(data)) >= lead)
-            rows.append(row)
-            total += len(data)
-            if total >= _PART:
-                yield _joined(held, read, rows)
-                held, read, rows, total = [], [], [], 0
+    parent, turn, odds = np.full(2 * n - 1, 2 * n - 2), np.zeros(2 * n - 1, dtype=np.int64), np.zeros(n - 1)
+    for node in range(n - 1):
+        (low, left), (high, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[left, right]], turn[right], odds[node] = n + node, 1, np.log(high / low)
+        heapq.heappush(heap, (low + high, n + node))
+    at, rows, inner = np.arange(n), [], []
+    while (below := at != 2 * n - 2).any():
+        rows.append((parent[at] - n) * 2 + turn[at])
+        inner.append(below)
+        at = parent[at]
+    inner = np.stack(inner, axis=1)
+    size = inner.sum(axis=1)
+    return Code(size.astype(np.int32), (np.cumsum(size) - size).astype(np.int32),
+                np.stack(rows, axis=1)[inner].astype(np.uint32), _tenths(odds))
+
+
+def grouped(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
+    """Words of the texts, for groups of texts of about equal size."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.lower().split())
+        size += len(text)
+        if size >= _GROUP:
+            yield held
+            held, size = [], 0
     if held:
-        yield _joined(held, read, rows)
-
-
-def _joined(held, read, rows):
-    size = np.array([len(x) for x in held])
-    return np.concatenate(held), np.concatenate(read), np.cumsum(size) - size, np.array(rows)
-
-
-def _bits(code: Code, symbols: np.ndarray, read: np.ndarray):
-    """For every bit to read: places in the code's steps and the slot in each predictor's table."""
-    size = np.where(read, code.size[symbols], 0)
-    total = np.cumsum(size, dtype=np.int32)
-    at = np.arange(total[-1], dtype=np.int32) + np.repeat(code.first[symbols] - (total - size), size)
-    node = code.nodes[at] * np.uint32(0x85EBCA6B)
-    before, hashed, slots = symbols, np.zeros(len(symbols), dtype=np.uint32), []
-    for order in range(1, max(ORDERS) + 1):
-        earlier = np.r_[np.uint16(_END), before[:-1]]
-        before = np.where(before == _END, np.uint16(_END), earlier) if order > 1 else earlier
-        hashed = (hashed + before + np.uint32(1)) * np.uint32(0x9E3779B1)
-        if order in ORDERS:
-            slots.append(_slots(hashed, size, node))
-    earlier = np.r_[True, np.isin(symbols[:-1], _SPACES)]
-    start = np.maximum.accumulate(np.where(earlier, np.arange(len(symbols)), 0))
-    word = Digests(_LOWER[symbols]).of(start, np.arange(len(symbols)))
-    slots.append(_slots(word.astype(np.uint32), size, node))
-    return at, slots, total
-
-
-def _slots(context: np.ndarray, size: np.ndarray, node: np.ndarray) -> np.ndarray:
-    slot = np.repeat(context ^ context >> np.uint32(15), size)
-    slot ^= node
-    slot *= np.uint32(0xC2B2AE35)
-    slot >>= np.uint32(32 - SLOT_BITS)
-    return slot
-
-
-def _counted(code: Code):
+        yield held
+
+
+def read_words(vocabulary: dict[bytes, int], texts: list[list[bytes]]) -> Reading:
+    """Symbols and contexts of some texts. No context reaches into another text."""
+    flat = [w for words in texts for w in (*words, b"")]
+    ids = np.fromiter(map(vocabulary.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
+    size = np.array([len(words) + 1 for words in texts])
+    text_ids = np.cumsum(size) - size
+    # The commonest of the eight words before: later texts sort first, so that the own text's words win.
+    text = np.repeat(np.arange(len(texts)), size)
+    rank = np.where(ids < 0, 1 << 30, ids) - (text << 32)
+    common = np.r_[1 << 31, rank[:-1]]
+    common[text_ids] = (1 << 31) - (text[text_ids] << 32)
+    for back in (1, 2, 4):
+        common[back:] = np.minimum(common[back:], common[:-back])
+    before = np.r_[END, ids[:-1]]
+    contexts = [(common + (text << 32)).astype(np.uint32) * _MIX, (before + 2).astype(np.uint32) * _MIX + np.uint32(1)]
+
+    rare = [flat[i] for i in np.flatnonzero(ids < 0)]
+    length = np.ones(len(ids), dtype=np.int64)
+    length[ids < 0] = [len(w) + 1 for w in rare]
+    start = np.cumsum(length) - length
+    symbols = np.full(int(length.sum()), -1, dtype=np.int64)
+    symbols[start] = ids
+    contexts = [np.repeat(c, length) for c in contexts]
+    if rare:
+        spelled = np.ones(len(symbols), dtype=bool)
+        spelled[start[ids >= 0]] = False
+        letters = np.frombuffer(b" ".join([*rare, b""]), dtype=np.uint8)
+        symbols[spelled] = letters
+        earlier, hashed, inside = letters, np.zeros(len(letters), dtype=np.uint32), None
+        for back in range(1, 5):
+            moved = np.r_[np.uint8(32), earlier[:-1]]
+            earlier = moved if back == 1 else np.where(earlier == 32, np.uint8(32), moved)
+            inside = earlier != 32 if inside is None else inside
+            hashed = (hashed + earlier + np.uint32(back)) * _MIX
+            if back in (2, 4):
+                own = contexts[back // 4]
+                own[spelled] = np.where(inside, hashed, own[spelled])
+    return Reading(ids, text_ids, symbols, contexts, start[text_ids])
+
+
+def _parts(reading: Reading) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slices of a reading's symbols that are worked out together, and where stretches start in each."""
+    n = len(reading.symbols)
+    own = np.arange(n) - np.repeat(reading.texts, np.diff(np.r_[reading.texts, n]))
+    starts = np.flatnonzero(own % STRETCH == 0)
+    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, _PART))])
+    for low, high in zip(cuts, np.r_[cuts[1:], n]):
+        yield slice(low, high), starts[np.searchsorted(starts, low):np.searchsorted(starts, high)] - low
+
+
+def _bits(code: Code, slot_bits: int, reading: Reading, part: slice):
+    """For every bit of some symbols: turn, node, slots in the tables; and each symbol's size and first bit."""
+    symbols = reading.symbols[part]
+    size = code.size[symbols]
+    before = np.cumsum(size) - size
+    step = code.steps[np.arange(size.sum()) + np.repeat(code.first[symbols] - before, size)]
+    node, slots = step >> np.uint32(1), []
+    mixed = node * np.uint32(0x85EBCA6B)
+    for context in reading.contexts:
+        slot = np.repeat(context[part] ^ context[part] >> np.uint32(15), size)
+        slot ^= mixed
+        slot *= np.uint32(0xC2B2AE35)
+        slot >>= np.uint32(32 - slot_bits)
+        slots.append(slot)
+    return (step & np.uint32(1)).astype(np.uint8), node, slots, size, before
+
+
+def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
     """Each task's counts of both turns per slot, in compressed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((PREDICTORS, 2 << SLOT_BITS), dtype=np.int32)
+        counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int64)
         for batch in batches:
-            for symbols, read, _, _ in _pieces([t.as_py() or b"" for t in batch.column(0)]):
-                at, slots, _ = _bits(code, symbols, read)
-                turn = code.turns[at]
-                for k, slot in enumerate(slots):
-                    np.add.at(counts[k], slot << np.uint32(1) | turn, 1)
+            for words in grouped(batch.column(0).to_pylist()):
+                reading = read_words(vocabulary, words)
+                for part, _ in _parts(reading):
+                    turn, _, slots, _, _ = _bits(code, slot_bits, reading, part)
+                    for table, slot in zip(counts, slots):
+                        np.add.at(table, (slot << np.uint32(1) | turn).astype(np.intp), 1)
         pack = zstandard.ZstdCompressor(level=1).compress
         for k, table in enumerate(counts):
             blocks = table.reshape(-1, 1 << 16)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k] * len(blocks), type=pa.int32()), pa.array(range(len(blocks)), type=pa.int32()),
-                 pa.array([pack(b.astype(np.int64).tobytes()) for b in blocks])], ["predictor", "block", "counts"])
+                 pa.array([pack(b.tobytes()) for b in blocks])], ["predictor", "block", "counts"])
     return run
 
 
@@ -173,14 +216,15 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield row()
 
 
-def count_contexts(texts: DataFrame, code: Code) -> np.ndarray:
-    """Log odds of a turn to 1 for every slot of every predictor, from all ``texts`` (data).
+def count_contexts(texts: DataFrame, vocabulary: dict[bytes, int], code: Code, slot_bits: int) -> np.ndarray:
+    """Log odds of a turn to 1 for every slot of every hashed predictor, from all ``texts`` (data).
 
     Tasks send fixed-size counts. These are added in two steps, so that no task reads one
     block from all others.
     """
     keys = "predictor int, block int, counts binary"
-    sums = texts.select("data").mapInArrow(_counted(code), keys).withColumn("share", F.spark_partition_id() % 32)
+    sums = (texts.select("data").mapInArrow(_counted(vocabulary, code, slot_bits), keys)
+            .withColumn("share", F.spark_partition_id() % 32))
     for by in (["predictor", "block", "share"], ["predictor", "block"]):
         sums = sums.repartition(*by).sortWithinPartitions(*by).select("predictor", "block", "counts")
         sums = sums.mapInPandas(_added, keys)
@@ -191,34 +235,45 @@ def count_contexts(texts: DataFrame, code: Code) -> np.ndarray:
             packed = []
             for counts in batch["counts"]:
                 n = np.frombuffer(zstandard.ZstdDecompressor().decompress(counts), dtype=np.int64).reshape(-1, 2) + 0.3
-                packed.append(np.clip(np.round(np.log(n[:, 1] / n[:, 0]) / _SCALE), -127, 127).astype(np.int8).tobytes())
+                packed.append(_tenths(np.log(n[:, 1] / n[:, 0])).tobytes())
             yield batch.assign(counts=packed)
 
-    tables = np.zeros((PREDICTORS, 1 << SLOT_BITS), dtype=np.int8)
+    tables = np.zeros((PREDICTORS - 1, 1 << slot_bits), dtype=np.int8)
     for row in sums.select("predictor", "block", "counts").mapInPandas(odds, keys).toLocalIterator():
         part = np.frombuffer(row["counts"], dtype=np.int8)
         tables[row["predictor"], row["block"] * len(part):(row["block"] + 1) * len(part)] = part
     return tables
 
 
-def fit_weights(texts: DataFrame, code: Code, tables: np.ndarray) -> np.ndarray:
+def _odds(code: Code, tables: np.ndarray, node: np.ndarray, slots: list[np.ndarray]) -> list[np.ndarray]:
+    return [code.odds[node], *[table[slot] for table, slot in zip(tables, slots)]]
+
+
+def fit_weights(texts: DataFrame, vocabulary: dict[bytes, int], code: Code, tables: np.ndarray) -> np.ndarray:
     """Weights of the predictors for each gate: every task fits its texts, bits decide what each fit counts."""
     start = np.full((PREDICTORS, GATES), 0.4)
+    slot_bits = tables.shape[1].bit_length() - 1
+
+    def fitted(reading: Reading, part: slice) -> tuple[int, list[float]]:
+        turn, node, slots, _, _ = _bits(code, slot_bits, reading, part)
+        x = np.stack(_odds(code, tables, node, slots), axis=1)
+        gate, found = _GATE_OF[x[:, -1].view(np.uint8)], start.copy()
+        x = x * _SCALE
+        for g in range(GATES):
+            xg, yg = x[gate == g], turn[gate == g]
+            for _ in range(8):
+                p = 1 / (1 + np.exp(-(xg @ found[:, g])))
+                slope = xg.T @ (yg - p) - 10 * (found[:, g] - start[:, g])
+                found[:, g] += np.linalg.solve((xg * (p * (1 - p))[:, None]).T @ xg + 10 * np.eye(len(start)), slope)
+        return len(turn), found.ravel().tolist()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for symbols, read, _, _ in _pieces([t.as_py() or b"" for t in batch.column(0)]):
-                at, slots, _ = _bits(code, symbols, read)
-                x = np.stack([tables[k][slot] for k, slot in enumerate(slots)], axis=1)
-                turn, gate, found = code.turns[at], _GATE_OF[x[:, -1].view(np.uint8)], start.copy()
-                x = x * _SCALE
-                for g in range(GATES):
-                    xg, yg = x[gate == g], turn[gate == g]
-                    for _ in range(8):
-                        p = 1 / (1 + np.exp(-(xg @ found[:, g])))
-                        slope = xg.T @ (yg - p) - 10 * (found[:, g] - start[:, g])
-                        found[:, g] += np.linalg.solve((xg * (p * (1 - p))[:, None]).T @ xg + 10 * np.eye(len(start)), slope)
-                yield pa.RecordBatch.from_arrays([pa.array([len(at)]), pa.array([found.ravel().tolist()])], ["bits", "weights"])
+            for words in grouped(batch.column(0).to_pylist()):
+                reading = read_words(vocabulary, words)
+                fits = [fitted(reading, part) for part, _ in _parts(reading)]
+                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in fits]), pa.array([w for _, w in fits])],
+                                                 ["bits", "weights"])
 
     fits = texts.select("data").mapInArrow(run, "bits long, weights array<double>").toPandas()
     if fits.empty:
@@ -226,65 +281,29 @@ def fit_weights(texts: DataFrame, code: Code, tables: np.ndarray) -> np.ndarray:
     return np.average(np.stack(fits["weights"]), axis=0, weights=fits["bits"]).reshape(start.shape)
 
 
-def log10_probabilities(model: MixingModel, texts: list[bytes], rate: float = 0.0006) -> np.ndarray:
+def log10_probabilities(model: MixingModel, reading: Reading, rate: float = 0.0006) -> np.ndarray:
     """Log10 probability of each text, its end included.
 
-    While a text is read, the weights move by the errors that the learned ones have made so far
-    in the same stretch. So all bits are worked out side by side, and none sees a later one.
+    While a text is read, the weights move by the errors that the learned ones have made at earlier
+    symbols of the same stretch. So all bits are worked out side by side, and none sees a later one.
     """
-    result = np.zeros(len(texts))
-    weights = (model.weights * _SCALE).astype(np.float32)
-    for symbols, read, first, rows in _pieces(texts):
-        at, slots, total = _bits(model.code, symbols, read)
-        ends = np.r_[total[first[1:] - 1], total[-1]].astype(np.int64)
-        size = np.diff(ends, prepend=0)
-        steps = -(-size // STEP)
-        number = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
-        start = np.repeat(ends - size, steps) + number * STEP
-        length = np.diff(np.r_[start, total[-1]])
-        stretch = np.maximum.accumulate(np.where(number % (STRETCH // STEP) == 0, np.arange(len(number)), 0))
-
-        sign = model.code.turns[at].astype(np.float32) * 2 - 1
-        x = [table[slot] for table, slot in zip(model.tables, slots)]
-        gate = _GATE_OF[x[-1].view(np.uint8)]
+    lost = np.zeros(len(reading.symbols))
+    weights = (model.weights[:, _GATE_OF] * _SCALE).astype(np.float32)  # by the last predictor's odds
+    slot_bits = model.tables.shape[1].bit_length() - 1
+    for part, stretches in _parts(reading):
+        turn, node, slots, size, start = _bits(model.code, slot_bits, reading, part)
+        x = _odds(model.code, model.tables, node, slots)
+        last, sign = x[-1].view(np.uint8).astype(np.intp), turn.astype(np.float32) * 2 - 1
         x = [t.astype(np.float32) for t in x]
-        z = sum(w[gate] * t for w, t in zip(weights, x))
+        z = sum(w[last] * t for w, t in zip(weights, x))
         error = sign / (1 + np.exp(np.clip(sign * z, -30, 30)))  # what was missing to certainty
-        moved = []
+        stretch = np.repeat(stretches, np.diff(np.r_[stretches, len(start)]))
         for t in x:
             so_far = np.cumsum(np.r_[0, np.add.reduceat(error * t, start).astype(np.float64)])
             move = (so_far[:-1] - so_far[stretch]) * rate * float(_SCALE) ** 2
-            moved.append(np.repeat(move.astype(np.float32), length) * t)
-        z += sum(moved)
-        lost = np.log1p(np.exp(np.clip(-sign * z, -30, 30)))
-        np.subtract.at(result, np.repeat(rows, steps), np.add.reduceat(lost, start).astype(np.float64))
-    return result / np.log(10)
-
-
-def learn_mixing(texts: DataFrame, max_fitted: int = 2_000) -> MixingModel:
-    """Learn code, tables and weights from ``texts`` (doc_id, data).
-
-    All texts shape the code. A twentieth of them, ``max_fitted`` at most by a hash of doc_id,
-    fit the weights; all others fill the tables, so that the weights are fitted on unseen texts.
-    """
-
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, ends = np.zeros(257, dtype=np.int64), 0
-        for batch in batches:
-            for text in batch.column(0):
-                counts[:256] += np.bincount(np.frombuffer(text.as_py() or b"", dtype=np.uint8), minlength=256)
-            ends += batch.num_rows
-        counts[_END] = ends
-        yield pa.RecordBatch.from_arrays([pa.array(range(257)), pa.array(counts)], ["symbol", "n"])
-
-    counts = np.zeros(257, dtype=np.int64)
-    for row in texts.select("data").mapInArrow(histogram, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).collect():
-        counts[row["symbol"]] = row["n"]
-    code = huffman_code(counts)
-    share = min(0.05, max_fitted / max(1, int(counts[_END])))
-    fitting = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(share * (1 << 53))
-    tables = count_contexts(texts.where(~fitting), code)
-    return MixingModel(code, tables, fit_weights(texts.where(fitting), code, tables))
+            z += np.repeat(move.astype(np.float32), size) * t
+        lost[part] = np.add.reduceat(np.log(1 + np.exp(np.clip(-sign * z, -30, 30))), start)
+    return -np.add.reduceat(lost, reading.texts) / np.log(10)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -294,18 +313,52 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")).select(F.col("word").cast("binary").alias("word"), "n"))
 
 
-def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent: int = 100_000) -> DataFrame:
+def _letter_counts(words: DataFrame) -> np.ndarray:
+    """How often each byte, and the space after a word, is needed to spell ``words`` (word, n)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(256)
+        for batch in batches:
+            if len(batch):
+                letters = np.frombuffer(b" ".join([*batch["word"], b""]), dtype=np.uint8)
+                total += np.bincount(letters, np.repeat(batch["n"], batch["word"].str.len() + 1), minlength=256)
+        yield pd.DataFrame({"letter": range(256), "n": total.astype(np.int64)})
+
+    counts = np.zeros(256, dtype=np.int64)
+    for row in words.mapInPandas(run, "letter int, n long").groupBy("letter").agg(F.sum("n").alias("n")).collect():
+        counts[row["letter"]] = row["n"]
+    return counts
+
+
+def learn_mixing(texts: DataFrame, common: list[tuple[bytes, int]], letters: np.ndarray, ends: int,
+                 max_fitted: int = 2_000) -> MixingModel:
+    """Learn code, tables and weights from ``texts`` (doc_id, data).
+
+    ``common`` has the words that are symbols, and their counts; ``letters`` counts what spells all
+    others, ``ends`` the texts. A twentieth of the texts, ``max_fitted`` at most by a hash of
+    doc_id, fit the weights; all others fill the tables, so that the weights are fitted on unseen
+    texts. The tables grow with the number of words, from 2^20 slots to 2^24.
+    """
+    vocabulary = {b"": END} | {word: END + 1 + rank for rank, (word, _) in enumerate(common)}
+    counts = np.concatenate([letters, [ends], np.array([n for _, n in common], dtype=np.int64)]).astype(np.int64)
+    code = huffman_code(counts)
+    slot_bits = min(24, max(20, int(counts.sum()).bit_length() - 3))
+    fitting = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(min(0.05, max_fitted / max(1, ends)) * (1 << 53))
+    tables = count_contexts(texts.where(~fitting), vocabulary, code, slot_bits)
+    return MixingModel(vocabulary, code, tables, fit_weights(texts.where(fitting), vocabulary, code, tables))
+
+
+def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent: int = 200_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     ``learned`` tells which documents the models learn from. base_score is the log10 probability
     by smoothed word counts, score that by context mixing. Null texts count as empty, and have their
-    end as only token. Counts of the ``frequent`` most common words (fewer, not more) travel with the
-    code; other words meet their counts in a join.
+    end as only token. Up to ``frequent`` words that occur more than once, the most common ones, are
+    symbols of the model; others are spelled there, and meet their counts in a join.
     """
     data = docs.select("doc_id", F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary")).alias("data"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     training = data.where("learned")
-    model = learn_mixing(training)
     counts = materialize(word_counts(training), "word-counts")
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
     ends = training.count()
@@ -313,36 +366,37 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent:
     least, held = 64, 0
     for row in sorted(sizes, key=lambda r: -r["size"]):
         held += row["words"]
-        if held > frequent:
+        if held > frequent or row["size"] == 0:
             break
         least = row["size"]
-    whole = np.log10(total + 0.5 * (distinct + 1))
-    common = {bytes(r["word"]): float(np.log10(r["n"] + 0.5) - whole)
-              for r in counts.where(F.floor(F.log2("n")) >= least).toLocalIterator()}
-    end_score = float(np.log10(ends + 0.5) - whole)
+    is_common = F.floor(F.log2("n")) >= least
+    common = sorted(((bytes(r["word"]), r["n"]) for r in counts.where(is_common).toLocalIterator()), key=lambda r: (-r[1], r[0]))
+    model = learn_mixing(training, common, _letter_counts(counts.where(~is_common)), ends)
+    whole = float(np.log10(total + 0.5 * (distinct + 1)))
+    # By symbol; the last place is that of spelled words, whose counts are joined below.
+    base_of = np.concatenate([np.zeros(END), np.log10(np.array([ends, *[n for _, n in common]]) + 0.5) - whole, [0.0]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column(1)]
-            size, known, base, rest = [], [], [], []
-            for value in texts:
-                words = value.lower().split()
-                found = [common.get(w) for w in words]
-                others = [w for w, x in zip(words, found) if x is None]
-                size.append(len(words) + 1)
-                known.append(len(words) - len(others) + (ends > 0))
-                base.append(sum(filter(None, found)) + end_score)
-                rest.append(others)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(known), pa.array(base), pa.array(rest, type=pa.list_(pa.binary())),
-                 pa.array(log10_probabilities(model, texts))],
-                ["doc_id", "n_tokens", "known", "base", "rest", "score"])
+            size, known, base, rest, score = [], [], [], [], []
+            for words in grouped(batch.column(1).to_pylist()):
+                reading = read_words(model.vocabulary, words)
+                size += [len(w) + 1 for w in words]
+                known.append(np.add.reduceat((reading.ids > END).astype(np.int64), reading.text_ids) + (ends > 0))
+                base.append(np.add.reduceat(base_of[reading.ids], reading.text_ids))
+                rest += [[w for w in own if w not in model.vocabulary] for own in words]
+                score.append(log10_probabilities(model, reading))
+            if size:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(size), pa.array(np.concatenate(known)), pa.array(np.concatenate(base)),
+                     pa.array(rest, type=pa.list_(pa.binary())), pa.array(np.concatenate(score))],
+                    ["doc_id", "n_tokens", "known", "base", "rest", "score"])
 
     read = materialize(data.select("doc_id", "data").mapInArrow(
         run, "doc_id long, n_tokens long, known long, base double, rest array<binary>, score double")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (read.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - float(whole)).alias("rare")))
+            .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - whole).alias("rare")))
     return read.drop("rest").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rare", F.lit(0.0))).alias("base_score"), "score")

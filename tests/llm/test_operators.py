@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
-from macropanel.llm.context_mixing import score_texts
+from macropanel.llm.context_mixing import END, read_words, score_texts
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.neighbours import nearest_neighbours
 from macropanel.llm.repeats import remove_repeats
@@ -164,3 +164,15 @@ def test_likelihood_counts_match_and_seen_words_are_likelier(documents):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert abs(got.base_score[i] - base) < 1e-6 and got.n_known[i] == sum(counts[w] > 0 for w in words)
     assert got.score[1001] < got.score[1002] < 0
+
+
+def test_a_text_reads_alike_alone_and_among_others():
+    vocabulary = {b"": END, b"the": END + 1, b"kato": END + 2}
+    texts = [b"the kato xyzzy the".split(), [], b"plugh kato \xff the xyzzy".split()]
+    together = read_words(vocabulary, texts)
+    cut = [*together.texts, len(together.symbols)]
+    for i, words in enumerate(texts):
+        alone = read_words(vocabulary, [words])
+        assert (alone.symbols == together.symbols[cut[i]:cut[i + 1]]).all()
+        for own, shared in zip(alone.contexts, together.contexts):
+            assert (own == shared[cut[i]:cut[i + 1]]).all()
