@@ -181,7 +181,7 @@ def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
     """Each task's counts of both turns per slot, in compressed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int64)
+        counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int32)
         for batch in batches:
             for words in grouped(batch.column(0).to_pylist()):
                 reading = read_words(vocabulary, words)
@@ -194,7 +194,7 @@ def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
             blocks = table.reshape(-1, 1 << 16)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k] * len(blocks), type=pa.int32()), pa.array(range(len(blocks)), type=pa.int32()),
-                 pa.array([pack(b.tobytes()) for b in blocks])], ["predictor", "block", "counts"])
+                 pa.array([pack(b.astype(np.int64).tobytes()) for b in blocks])], ["predictor", "block", "counts"])
     return run
 
 
@@ -337,12 +337,12 @@ def learn_mixing(texts: DataFrame, common: list[tuple[bytes, int]], letters: np.
     ``common`` has the words that are symbols, and their counts; ``letters`` counts what spells all
     others, ``ends`` the texts. A twentieth of the texts, ``max_fitted`` at most by a hash of
     doc_id, fit the weights; all others fill the tables, so that the weights are fitted on unseen
-    texts. The tables grow with the number of words, from 2^20 slots to 2^24.
+    texts. The tables grow with the number of words, from 2^20 slots to 2^23, which keeps a task's counts under 140 MB.
     """
     vocabulary = {b"": END} | {word: END + 1 + rank for rank, (word, _) in enumerate(common)}
     counts = np.concatenate([letters, [ends], np.array([n for _, n in common], dtype=np.int64)]).astype(np.int64)
     code = huffman_code(counts)
-    slot_bits = min(24, max(20, int(counts.sum()).bit_length() - 3))
+    slot_bits = min(23, max(20, int(counts.sum()).bit_length() - 4))
     fitting = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(min(0.05, max_fitted / max(1, ends)) * (1 << 53))
     tables = count_contexts(texts.where(~fitting), vocabulary, code, slot_bits)
     return MixingModel(vocabulary, code, tables, fit_weights(texts.where(fitting), vocabulary, code, tables))
