@@ -182,13 +182,14 @@ def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int32)
+        one = np.int32(1)  # of the tables' own type: others are added 20 times slower
         for batch in batches:
             for words in grouped(batch.column(0).to_pylist()):
                 reading = read_words(vocabulary, words)
                 for part, _ in _parts(reading):
                     turn, _, slots, _, _ = _bits(code, slot_bits, reading, part)
                     for table, slot in zip(counts, slots):
-                        np.add.at(table, (slot << np.uint32(1) | turn).astype(np.intp), 1)
+                        np.add.at(table, (slot << np.uint32(1) | turn).astype(np.intp), one)
         pack = zstandard.ZstdCompressor(level=1).compress
         for k, table in enumerate(counts):
             blocks = table.reshape(-1, 1 << 16)
