@@ -1,7 +1,8 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A text is read as lower-cased words and an end. Common words are symbols of their own, others are
-spelled byte by byte, so every text can be scored. Symbols are written in bits by a Huffman code.
+A text is read as lower-cased words and an end. Common words are symbols of their own. Others are
+common words with punctuation, or are spelled byte by byte, so every text can be scored. Symbols are
+written in bits by two Huffman codes, one for words and one for letters.
 For each bit several predictors tell how often it was 1 in training: after any context, near the same
 common word (which tells language and topic), and after the same word or letters. Their log odds are
 added with weights gated by how sure the last predictor is, and the weights keep adapting while a
@@ -11,21 +12,26 @@ text is read. The bits' log probabilities sum to the text's.
 from __future__ import annotations
 
 import heapq
+import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from dataclasses import dataclass, replace
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.shared import materialize
 
-#: Symbols: 0 to 255 spell a word (a space ends it), 256 ends a text, common words follow by rank.
-END = 256
+#: Symbols: 0 to 255 are letters, of which a space ends a word. SPELLED comes before a word's letters,
+#: JOINED before a common word and the punctuation behind it. END ends a text; common words follow by rank.
+SPELLED, JOINED, END = 256, 257, 258
+
+_PUNCTUATION = string.punctuation.encode()
 
 #: Predictors: one without context, two with hashed contexts.
 PREDICTORS = 3
@@ -97,6 +103,21 @@ def huffman_code(counts: np.ndarray) -> Code:
                 np.stack(rows, axis=1)[inner].astype(np.uint32), _tenths(odds))
 
 
+def symbol_code(counts: np.ndarray) -> Code:
+    """Codes of the letters and of all other symbols, side by side: no word can follow inside a word."""
+    letters, words = huffman_code(counts[:SPELLED]), huffman_code(counts[SPELLED:])
+    return Code(np.r_[letters.size, words.size], np.r_[letters.first, words.first + np.int32(len(letters.steps))],
+                np.r_[letters.steps, words.steps + np.uint32(2 * len(letters.odds))], np.r_[letters.odds, words.odds])
+
+
+def spell(vocabulary: dict[bytes, int], words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """For words that are no symbols: the common word that each starts with (-1: none), and the letters left."""
+    stems = [w.rstrip(_PUNCTUATION) for w in words]
+    ids = np.fromiter(map(vocabulary.get, stems, repeat(-1)), dtype=np.int64, count=len(words))
+    ids[ids == END] = -1
+    return ids, [w if i < 0 else w[len(stem):] for w, stem, i in zip(words, stems, ids.tolist())]
+
+
 def grouped(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
     """Words of the texts, for groups of texts of about equal size."""
     held, size = [], 0
@@ -126,30 +147,40 @@ def read_words(vocabulary: dict[bytes, int], texts: list[list[bytes]]) -> Readin
     before = np.r_[END, ids[:-1]]
     contexts = [(common + (text << 32)).astype(np.uint32) * _MIX, (before + 2).astype(np.uint32) * _MIX + np.uint32(1)]
 
-    rare = [flat[i] for i in np.flatnonzero(ids < 0)]
+    is_rare = ids < 0
+    stems, rest = spell(vocabulary, [flat[i] for i in np.flatnonzero(is_rare)])
     length = np.ones(len(ids), dtype=np.int64)
-    length[ids < 0] = [len(w) + 1 for w in rare]
+    length[is_rare] = np.fromiter(map(len, rest), dtype=np.int64, count=len(rest)) + 2 + (stems >= 0)
     start = np.cumsum(length) - length
     symbols = np.full(int(length.sum()), -1, dtype=np.int64)
-    symbols[start] = ids
+    symbols[start] = np.where(is_rare, SPELLED, ids)
     contexts = [np.repeat(c, length) for c in contexts]
-    if rare:
-        spelled = np.ones(len(symbols), dtype=bool)
-        spelled[start[ids >= 0]] = False
-        letters = np.frombuffer(b" ".join([*rare, b""]), dtype=np.uint8)
+    if rest:
+        joined = start[is_rare][stems >= 0]
+        symbols[joined], symbols[joined + 1] = JOINED, stems[stems >= 0]
+        spelled = symbols < 0
+        letters = np.frombuffer(b" ".join([*rest, b""]), dtype=np.uint8)
         symbols[spelled] = letters
         earlier, hashed, inside = letters, np.zeros(len(letters), dtype=np.uint32), None
-        for back in range(1, 5):
+        for back in range(1, 6):
             moved = np.r_[np.uint8(32), earlier[:-1]]
             earlier = moved if back == 1 else np.where(earlier == 32, np.uint8(32), moved)
             inside = earlier != 32 if inside is None else inside
             hashed = (hashed + earlier + np.uint32(back)) * _MIX
-            if back in (2, 4):
-                own = contexts[back // 4]
+            if back in (3, 5):
+                own = contexts[back // 5]
                 own[spelled] = np.where(inside, hashed, own[spelled])
     return Reading(ids, text_ids, symbols, contexts, start[text_ids])
 
 
+def read_letters(words: list[bytes]) -> Reading:
+    """The letters of ``words`` as if none was a symbol, without what stands between them."""
+    reading = read_words({b"": END}, [words])
+    spelled = reading.symbols < SPELLED
+    return replace(reading, symbols=reading.symbols[spelled], contexts=[c[spelled] for c in reading.contexts],
+                   texts=np.zeros(1, dtype=np.int64))
+
+
 def _parts(reading: Reading) -> Iterator[tuple[slice, np.ndarray]]:
     """Slices of a reading's symbols that are worked out together, and where stretches start in each."""
     n = len(reading.symbols)
@@ -184,8 +215,10 @@ def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
         counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int32)
         one = np.int32(1)  # of the tables' own type: others are added 20 times slower
         for batch in batches:
-            for words in grouped(batch.column(0).to_pylist()):
-                reading = read_words(vocabulary, words)
+            is_text = batch.column(1)
+            words = batch.column(0).filter(pc.invert(is_text)).to_pylist()
+            readings = (read_words(vocabulary, texts) for texts in grouped(batch.column(0).filter(is_text).to_pylist()))
+            for reading in chain([read_letters(words)] if words else [], readings):
                 for part, _ in _parts(reading):
                     turn, _, slots, _, _ = _bits(code, slot_bits, reading, part)
                     for table, slot in zip(counts, slots):
@@ -217,14 +250,16 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield row()
 
 
-def count_contexts(texts: DataFrame, vocabulary: dict[bytes, int], code: Code, slot_bits: int) -> np.ndarray:
+def count_contexts(texts: DataFrame, words: DataFrame, vocabulary: dict[bytes, int], code: Code, slot_bits: int) -> np.ndarray:
     """Log odds of a turn to 1 for every slot of every hashed predictor, from all ``texts`` (data).
 
+    The letters of each of ``words`` (word), the common ones, count once more: they tell how words are spelled.
     Tasks send fixed-size counts. These are added in two steps, so that no task reads one
     block from all others.
     """
     keys = "predictor int, block int, counts binary"
-    sums = (texts.select("data").mapInArrow(_counted(vocabulary, code, slot_bits), keys)
+    read = texts.select("data", F.lit(True).alias("is_text")).union(words.select("word", F.lit(False)).coalesce(1))
+    sums = (read.mapInArrow(_counted(vocabulary, code, slot_bits), keys)
             .withColumn("share", F.spark_partition_id() % 32))
     for by in (["predictor", "block", "share"], ["predictor", "block"]):
         sums = sums.repartition(*by).sortWithinPartitions(*by).select("predictor", "block", "counts")
@@ -314,38 +349,41 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")).select(F.col("word").cast("binary").alias("word"), "n"))
 
 
-def _letter_counts(words: DataFrame) -> np.ndarray:
-    """How often each byte, and the space after a word, is needed to spell ``words`` (word, n)."""
+def _spelling_counts(words: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
+    """How often each symbol below END is needed to write ``words`` (word, n), none of which is a symbol."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(256)
+        total = np.zeros(END)
         for batch in batches:
             if len(batch):
-                letters = np.frombuffer(b" ".join([*batch["word"], b""]), dtype=np.uint8)
-                total += np.bincount(letters, np.repeat(batch["n"], batch["word"].str.len() + 1), minlength=256)
-        yield pd.DataFrame({"letter": range(256), "n": total.astype(np.int64)})
-
-    counts = np.zeros(256, dtype=np.int64)
-    for row in words.mapInPandas(run, "letter int, n long").groupBy("letter").agg(F.sum("n").alias("n")).collect():
-        counts[row["letter"]] = row["n"]
+                stems, rest = spell(vocabulary, batch["word"].tolist())
+                letters = np.frombuffer(b" ".join([*rest, b""]), dtype=np.uint8)
+                total += np.bincount(letters, np.repeat(batch["n"], [len(r) + 1 for r in rest]), minlength=END)
+                total += np.bincount(np.where(stems < 0, SPELLED, JOINED), batch["n"], minlength=END)
+        yield pd.DataFrame({"symbol": range(END), "n": total.astype(np.int64)})
+
+    counts = np.zeros(END, dtype=np.int64)
+    for row in words.mapInPandas(run, "symbol int, n long").groupBy("symbol").agg(F.sum("n").alias("n")).collect():
+        counts[row["symbol"]] = row["n"]
     return counts
 
 
-def learn_mixing(texts: DataFrame, common: list[tuple[bytes, int]], letters: np.ndarray, ends: int,
+def learn_mixing(texts: DataFrame, words: DataFrame, common: list[tuple[bytes, int]], ends: int,
                  max_fitted: int = 2_000) -> MixingModel:
     """Learn code, tables and weights from ``texts`` (doc_id, data).
 
-    ``common`` has the words that are symbols, and their counts; ``letters`` counts what spells all
-    others, ``ends`` the texts. A twentieth of the texts, ``max_fitted`` at most by a hash of
+    ``words`` (word, n, is_common) counts all words, ``common`` repeats those that are symbols;
+    ``ends`` counts the texts. A twentieth of the texts, ``max_fitted`` at most by a hash of
     doc_id, fit the weights; all others fill the tables, so that the weights are fitted on unseen
     texts. The tables grow with the number of words, from 2^20 slots to 2^23, which keeps a task's counts under 140 MB.
     """
     vocabulary = {b"": END} | {word: END + 1 + rank for rank, (word, _) in enumerate(common)}
-    counts = np.concatenate([letters, [ends], np.array([n for _, n in common], dtype=np.int64)]).astype(np.int64)
-    code = huffman_code(counts)
+    spelling = _spelling_counts(words.where("not is_common").select("word", "n"), vocabulary)
+    counts = np.concatenate([spelling, np.array([ends, *[n for _, n in common]], dtype=np.int64)])
+    code = symbol_code(counts)
     slot_bits = min(23, max(20, int(counts.sum()).bit_length() - 4))
     fitting = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(min(0.05, max_fitted / max(1, ends)) * (1 << 53))
-    tables = count_contexts(texts.where(~fitting), vocabulary, code, slot_bits)
+    tables = count_contexts(texts.where(~fitting), words.where("is_common"), vocabulary, code, slot_bits)
     return MixingModel(vocabulary, code, tables, fit_weights(texts.where(fitting), vocabulary, code, tables))
 
 
@@ -370,9 +408,9 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent:
         if held > frequent or row["size"] == 0:
             break
         least = row["size"]
-    is_common = F.floor(F.log2("n")) >= least
-    common = sorted(((bytes(r["word"]), r["n"]) for r in counts.where(is_common).toLocalIterator()), key=lambda r: (-r[1], r[0]))
-    model = learn_mixing(training, common, _letter_counts(counts.where(~is_common)), ends)
+    words = counts.withColumn("is_common", F.floor(F.log2("n")) >= least)
+    common = sorted(((bytes(r["word"]), r["n"]) for r in words.where("is_common").toLocalIterator()), key=lambda r: (-r[1], r[0]))
+    model = learn_mixing(training, words, common, ends)
     whole = float(np.log10(total + 0.5 * (distinct + 1)))
     # By symbol; the last place is that of spelled words, whose counts are joined below.
     base_of = np.concatenate([np.zeros(END), np.log10(np.array([ends, *[n for _, n in common]]) + 0.5) - whole, [0.0]])
