@@ -49,12 +49,12 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, n_grades: int, ridge: float =
                 steps: int = 300, rate: float = 0.05) -> QualityModel:
     """Cumulative-link fit: P(grade <= k) = logistic(threshold[k] - weights . x)."""
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = (x - centre) / scale
+    z = ((x - centre) / scale).astype(np.float32)  # products below stay in this type: others copy z each time
     share = np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / len(grades)
     cuts = np.log((share + 1e-3) / (1 - share + 1e-3)) + 1e-3 * np.arange(n_grades - 1)
     w, moments = np.zeros(z.shape[1]), None
     for step in range(1, steps + 1):
-        f = z @ w
+        f = (z @ w.astype(np.float32)).astype(float)
         edge = np.column_stack([np.zeros(len(f)), 1 / (1 + np.exp(f[:, None] - cuts)), np.ones(len(f))])
         each = np.arange(len(f))
         low, high = edge[each, grades], edge[each, grades + 1]
@@ -62,7 +62,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, n_grades: int, ridge: float =
         slope_cuts = np.zeros(n_grades + 1)
         np.add.at(slope_cuts, grades + 1, high * (1 - high) / width)
         np.add.at(slope_cuts, grades, -low * (1 - low) / width)
-        slope = np.concatenate([z.T @ (low + high - 1) / len(f) - ridge * w, slope_cuts[1:-1] / len(f)])
+        slope = np.concatenate([(low + high - 1).astype(np.float32) @ z / len(f) - ridge * w, slope_cuts[1:-1] / len(f)])
         first, second = moments or (np.zeros_like(slope), np.zeros_like(slope))
         moments = first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         move = rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
