@@ -12,15 +12,17 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
                       max_ratio: float = 0.01, min_pages: int = 10) -> DataFrame:
     """Lines found on more than ``max_ratio`` of a host's pages: (host, lines), as sorted hashes.
 
-    A line counts once a page, trimmed; blank lines never count. ``min_pages`` is the number of
-    pages a line must be on, so that small hosts keep lines of their own. A host can have at most
-    1 / max_ratio such lines per line of its average page, so the lists stay short.
+    A line counts once a page, trimmed; blank lines never count. Pages with the same lines count as
+    one page, so that copies of a page do not turn its text into boilerplate. ``min_pages`` is the
+    number of pages a line must be on, so that small hosts keep lines of their own. A host can have
+    at most 1 / max_ratio such lines per line of its average page, so the lists stay short.
     """
-    site = pages.select(F.col(host).alias("host"), F.col(text).alias("text"))
+    hashes = F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x))))
+    # Copies collapse before the exchange, so a page with many of them adds rows to map tasks only.
+    site = materialize(pages.select(F.col(host).alias("host"), hashes.alias("lines")).distinct(), "distinct-pages")
     totals = site.groupBy("host").agg(F.count("*").alias("pages"))
     # Counted by (host, line) before any exchange: a hot host or line adds rows to map tasks only.
-    counts = (site.select("host", F.explode(F.array_distinct(F.transform(
-                  F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x))))).alias("line"))
+    counts = (site.select("host", F.explode("lines").alias("line"))
               .where(F.col("line") != F.xxhash64(F.lit("")))
               .groupBy("host", "line").count().where(F.col("count") >= min_pages))
     totals = materialize(totals, "hosts").withColumnRenamed("host", "_host")

@@ -44,6 +44,13 @@ def test_line_dedup_drops_only_lines_of_many_pages(documents):
     assert line_dedup.drop_boilerplate(documents([])).count() == 0
 
 
+def test_line_dedup_keeps_a_page_with_many_copies(documents):
+    rows = [(i, f"Menu | Home\nown line {i}", "site") for i in range(40)]
+    copies = [(i, "Menu | Home\nfirst line\nsecond line", "site") for i in range(40, 60)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(rows + copies)).collect()}
+    assert {got[i] for i in range(40, 60)} == {"first line\nsecond line"} and got[7] == "own line 7"
+
+
 def test_simhash_groups_match_all_pairs(documents):
     base = made_up_text(80)
     texts = [base, base + " ka", base.upper(), *[made_up_text(80) for _ in range(40)], "", None, "one", "one"]
