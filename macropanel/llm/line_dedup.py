@@ -9,13 +9,14 @@ from macropanel.llm.shared import broadcast_if_small, materialize
 
 
 def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text",
-                      max_ratio: float = 0.01, min_pages: int = 10) -> DataFrame:
+                      max_ratio: float = 0.08, min_pages: int = 3) -> DataFrame:
     """Lines found on more than ``max_ratio`` of a host's pages: (host, lines), as sorted hashes.
 
     A line counts once a page, trimmed; blank lines never count. Pages with the same lines count as
-    one page, so that copies of a page do not turn its text into boilerplate. ``min_pages`` is the
-    number of pages a line must be on, so that small hosts keep lines of their own. A host can have
-    at most 1 / max_ratio such lines per line of its average page, so the lists stay short.
+    one page, so that copies of a page do not turn its text into boilerplate. The ratio decides
+    on hosts of every size; ``min_pages``, the number of pages a line must be on at least, only keeps
+    lines that two pages share by chance. A host can have at most 1 / max_ratio such lines per line
+    of its average page, so the lists stay short.
     """
     hashes = F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x))))
     # Copies collapse before the exchange, so a page with many of them adds rows to map tasks only.
@@ -32,7 +33,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
-                     max_ratio: float = 0.01, min_pages: int = 10) -> DataFrame:
+                     max_ratio: float = 0.08, min_pages: int = 3) -> DataFrame:
     """``pages`` without their host's boilerplate lines; adds lines_dropped.
 
     Every page stays, also when no line is left (its text is then empty). Null texts stay null,

@@ -51,6 +51,13 @@ def test_line_dedup_keeps_a_page_with_many_copies(documents):
     assert {got[i] for i in range(40, 60)} == {"first line\nsecond line"} and got[7] == "own line 7"
 
 
+def test_line_dedup_treats_small_and_large_hosts_alike(documents):
+    rows = [(n * 10 + i, f"own line {i}" + "\nMenu | Home" * (i % 10 == 0) + "\nSee also" * (i % 50 < 2), f"site{n}")
+            for n in (50, 1000) for i in range(n)]
+    left = "\n".join(r.text for r in line_dedup.drop_boilerplate(documents(rows)).collect())
+    assert "Menu" not in left and left.count("See also") == 2 + 40 and left.count("own line") == 1050
+
+
 def test_simhash_groups_match_all_pairs(documents):
     base = made_up_text(80)
     texts = [base, base + " ka", base.upper(), *[made_up_text(80) for _ in range(40)], "", None, "one", "one"]
