@@ -37,6 +37,7 @@ PRIOR = np.array([-4.0, 5.0, 6.0, 6.0, 2.0, 2.0])
 
 _WORDS = regex.compile(r"[\p{L}']+")
 _CLAUSE_ENDS = regex.compile(r"[.!?;:\n]")
+_LAST_CLAUSE_END = regex.compile(r"(?r)[.!?;:\n]")  # searches backwards
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,8 @@ class Grammar:
         """Occurrences of each of OUTPUTS in the text's clauses."""
         text, done, found = (text or "").lower(), 0, [0] * len(OUTPUTS)
         while mark := self.marks.search(text, done):
-            start = done
-            for end in _CLAUSE_ENDS.finditer(text, max(done, mark.start() - 400), mark.start()):
-                start = end.end()
+            before = _LAST_CLAUSE_END.search(text, done, mark.start())
+            start = before.end() if before else done
             after = _CLAUSE_ENDS.search(text, mark.end())
             done = after.end() if after else len(text)
             clause = self.classes(text[start:done])

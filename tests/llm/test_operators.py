@@ -113,6 +113,13 @@ def test_toxicity_learns_stems_and_leaves_clean_texts(documents, spark):
     assert toxicity.learn_toxicity(docs, labels.limit(0)).stems == ()
 
 
+def test_toxicity_clauses_start_at_the_nearest_end_however_far():
+    # "grolm" is an insult invented for this test.
+    grammar = toxicity.Grammar(("grolm ",))
+    for words in (5, 500):
+        assert grammar.counts("She said hello to you. " + "kato " * words + "grolm") == [1, 0, 0, 0, 0]
+
+
 def test_quality_grades_follow_ratings(documents, spark):
     text = lambda i: [lambda: "$$$ ### " * 20, lambda: made_up_text(20) + " ## " * 8, lambda: made_up_text(40)][i % 3]()
     docs = documents([(i, text(i), "s") for i in range(900)] + [(1000, None, "s")])
