@@ -12,6 +12,7 @@ from macropanel.functions.columns import (
     to_month,
     to_quarter,
     utc_date,
+    utc_timestamp,
     year_text_is,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "to_month",
     "to_quarter",
     "utc_date",
+    "utc_timestamp",
     "year_text_is",
 ]

@@ -67,6 +67,13 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def utc_timestamp(c: ColumnOrName) -> Column:
+    """Parse an ISO date and time as an instant, in UTC unless the text names a zone; else NULL."""
+    c = _col(c)
+    zoned = c.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    return F.when(zoned, c).otherwise(F.concat(c, F.lit("Z"))).try_cast("timestamp")
+
+
 def day_first_date(c: ColumnOrName) -> Column:
     """Parse 'dd/mm/yyyy' text as a real calendar date; anything else is NULL.
 

@@ -2,21 +2,20 @@
 
 Every job reads the raw tables with their declared schemas and returns a lazy
 DataFrame of its result. Jobs that publish tables (the loaders and the result
-table) also take an output folder; by default a fresh folder under the
-session's shared work folder is used, so no earlier output is ever replaced.
+table) also take an output folder, by default a fresh one under the session's
+shared work folder. Run again in the same folder, they write the tables anew
+beside the earlier ones and return the new rows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.hp import hp_filter
 from macropanel.plans import bonds, gaps, neutral, series, survey
-from macropanel.session import has_shared_folder, new_run_folder
-from macropanel.sources.sinks import PublishedTable, write_new_table
+from macropanel.session import new_run_folder, shared_folder
+from macropanel.sources.sinks import write_new_table, write_run
 from macropanel.sources.tables import Tables
 
 # ---------------------------------------------------------------- survey
@@ -82,6 +81,11 @@ def survey_latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.latest_forecasts(_current_survey(spark, tables_dir))
 
 
+def survey_horizon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which horizons have both inflation and policy-rate forecasts, per survey and month."""
+    return survey.horizon_coverage(_current_survey(spark, tables_dir))
+
+
 def survey_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.quality_report(Tables(spark, tables_dir).survey_forecasts)
 
@@ -142,6 +146,12 @@ def series_quarterly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.monthly_to_quarterly(_current_series(spark, tables_dir))
 
 
+def macro_series_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GDP, consumption, production and unemployment of every economy, side by side by quarter."""
+    t = Tables(spark, tables_dir)
+    return series.aligned_series(t.series_points, t.series_catalog)
+
+
 def series_missing_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.missing_quarters(_current_series(spark, tables_dir))
 
@@ -201,6 +211,11 @@ def breakeven_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bonds.breakeven(_quotes(spark, tables_dir))
 
 
+def forward_real_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market-based neutral rate: the five-year real rate expected five years ahead."""
+    return bonds.forward_real_rate(_quotes(spark, tables_dir))
+
+
 def bond_quotes_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bonds.quality_report(Tables(spark, tables_dir).bond_quotes)
 
@@ -294,16 +309,13 @@ def gap_implied_rate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataFrame,
-                      catalog: DataFrame, cells: DataFrame, quotes: DataFrame,
-                      shared: bool = True) -> DataFrame:
+                      catalog: DataFrame, cells: DataFrame, quotes: DataFrame) -> DataFrame:
     """All five neutral-rate estimates from the raw inputs, as one long table.
 
     The expected real rates, the output-gap table and the bond yields feed
-    several estimates; with ``shared`` each is materialised once with
-    ``checkpoint`` (in the session's shared folder), so every branch reads
-    it instead of recomputing it, and a lost executor does not send the job
-    back to the raw scans. Without a shared folder the branches stay in one
-    plan, where identical exchanges are computed once and reused.
+    several estimates; each is materialised once with ``checkpoint`` (in the
+    session's shared folder), so every branch reads it instead of recomputing
+    it, and a lost executor does not send the job back to the raw scans.
     """
     expected = survey.expected_real_rate(survey_rows)
     current = series.current_points(points, catalog)
@@ -311,10 +323,8 @@ def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataF
         gaps.official_gaps(cells), series.gdp_codes(catalog),
         series.gdp_gap_hp(current, catalog), series.gdp_gap_hamilton(current, catalog))
     yields = bonds.proxy_yields(quotes)
-    if shared and has_shared_folder(spark):
-        expected = expected.checkpoint()
-        gap_table = gap_table.checkpoint()
-        yields = yields.checkpoint()
+    shared_folder(spark)  # sets a local session's checkpoint folder; fails on a cluster without one
+    expected, gap_table, yields = expected.checkpoint(), gap_table.checkpoint(), yields.checkpoint()
     panel = neutral.rate_gap_panel(expected, gap_table)
     return neutral.report(
         neutral.survey_proxies(expected),
@@ -325,84 +335,91 @@ def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataF
     )
 
 
-def neutral_results(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+def neutral_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five neutral-rate estimates computed from the tables in ``tables_dir``."""
     t = Tables(spark, tables_dir)
     return neutral_estimates(spark, t.survey_forecasts, t.series_points, t.series_catalog,
-                             t.gap_sheet_cells, t.bond_quotes, shared)
+                             t.gap_sheet_cells, t.bond_quotes)
 
 
 def neutral_rate_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute all five estimates and publish them as one table partitioned by result.
-
-    Publishing replaces whole ``result`` partitions atomically, so a rerun
-    after a stop leaves exactly one copy of each row.
-    """
+    """Compute all five estimates and publish them as one table partitioned by result."""
     out = out_dir or new_run_folder(spark, "neutral_rate_report")
-    table = PublishedTable(spark, out, "result")
-    table.commit(neutral_results(spark, tables_dir), replace_all=True)
-    return table.read().select(*neutral.REPORT_COLUMNS)
+    return write_new_table(neutral_results(spark, tables_dir), out, ["result"])
+
+
+REFRESHED = "run string, economy string, seen_until bigint"
 
 
 def refresh_neutral_table(spark: SparkSession, tables_dir: str, root: str,
                           survey_rows: DataFrame | None = None) -> DataFrame:
-    """Publish the neutral-rate table by economy, or refresh only what changed.
-
-    The table under ``root`` is partitioned by economy and records the newest
-    ``ingested_at`` it has seen. On a later run, economies with survey rows
-    ingested after that mark are recomputed from inputs restricted to them
-    (every estimate is computed within one economy) and their partitions are
-    replaced in one atomic commit; other economies keep their rows. Estimates
-    use the full sample, so a replaced economy may change in every quarter.
+    """Publish the neutral-rate table, or refresh only the economies with new survey rows.
+
+    Two tables lie under ``root``: ``results``, by run, and ``refreshed``, which
+    lists the economies that each finished run worked out and the newest
+    ``ingested_at`` it saw. An economy's current rows are those of the last run
+    that lists it. A later run recomputes the economies with survey rows after
+    that time, from inputs restricted to them (every estimate is computed
+    within one economy); as estimates use the full sample, their rows may
+    change in every quarter. The list is written last, in one file: a run that
+    was stopped before has no effect, and the next one does its work.
     ``survey_rows`` replaces the survey table when given.
     """
     t = Tables(spark, tables_dir)
     raw = survey_rows if survey_rows is not None else t.survey_forecasts
-    table = PublishedTable(spark, root, "economy")
-    meta = table.meta()
+    # An empty write makes the folder, so that a new table reads as empty.
+    spark.createDataFrame([], REFRESHED).write.mode("append").parquet(f"{root}/refreshed")
+    refreshed = spark.read.schema(REFRESHED).parquet(f"{root}/refreshed")
+    mark = refreshed.agg(F.max("seen_until")).first()[0]
     newest = raw.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if meta is None:
-        results = neutral_estimates(spark, raw, t.series_points, t.series_catalog,
-                                    t.gap_sheet_cells, t.bond_quotes)
-        table.commit(results.select(*neutral.REPORT_COLUMNS),
-                     meta=json.dumps({"high_water": newest}), replace_all=True)
-        return table.read().select(*neutral.REPORT_COLUMNS)
-    mark = json.loads(meta)["high_water"]
-    mark = -(1 << 62) if mark is None else mark  # no survey row was there yet
-    changed = raw.where(F.unix_micros("ingested_at") > F.lit(mark)).select("economy").distinct()
-    names = [r["economy"] for r in changed.collect()]
-    if names:
+    catalog, points, cells, quotes = (t.series_catalog, t.series_points, t.gap_sheet_cells,
+                                      t.bond_quotes)
+    changed = None
+    if mark is not None:
+        changed = raw.where(F.unix_micros("ingested_at") > F.lit(mark)).select("economy").distinct()
         only = changed.select(F.col("economy").alias("_e"))
 
-        def restrict(df: DataFrame, col: str) -> DataFrame:
+        def restrict(df: DataFrame, col: str = "economy") -> DataFrame:
             return df.join(only, df[col] == only["_e"], "left_semi")
 
-        catalog = restrict(t.series_catalog, "economy")
-        results = neutral_estimates(
-            spark, restrict(raw, "economy"), t.series_points.join(catalog.select("code"), "code",
-                                                                  "left_semi"),
-            catalog, restrict(t.gap_sheet_cells, "economy"), restrict(t.bond_quotes, "issuer"))
-        table.commit(results.select(*neutral.REPORT_COLUMNS),
-                     meta=json.dumps({"high_water": max(newest, mark)}), replace=names)
-    return table.read().select(*neutral.REPORT_COLUMNS)
+        raw, catalog, cells, quotes = (restrict(raw), restrict(catalog), restrict(cells),
+                                       restrict(quotes, "issuer"))
+        points = points.join(catalog.select("code"), "code", "left_semi")
+    if changed is None or not changed.isEmpty():
+        results = neutral_estimates(spark, raw, points, catalog, cells, quotes)
+        run = write_run(results.select(*neutral.REPORT_COLUMNS), f"{root}/results")
+        if changed is None:
+            changed = spark.read.parquet(f"{root}/results/run={run}").select("economy").distinct()
+        (changed.select(F.lit(run).alias("run"), "economy",
+                        F.lit(newest).cast("bigint").alias("seen_until"))
+         .coalesce(1).write.mode("append").parquet(f"{root}/refreshed"))
+    last = (spark.read.schema(REFRESHED).parquet(f"{root}/refreshed")
+            .groupBy("economy").agg(F.max("run").alias("run")))
+    return (spark.read.parquet(f"{root}/results").join(last, ["economy", "run"], "left_semi")
+            .select(*neutral.REPORT_COLUMNS))
 
 
 def neutral_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neutral.changes(neutral_results(spark, tables_dir, shared=False))
+    return neutral.changes(neutral_results(spark, tables_dir))
 
 
 def neutral_rate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neutral.estimate_range(neutral_results(spark, tables_dir, shared=False))
+    return neutral.estimate_range(neutral_results(spark, tables_dir))
 
 
 def neutral_rate_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neutral.latest_estimates(neutral_results(spark, tables_dir, shared=False))
+    return neutral.latest_estimates(neutral_results(spark, tables_dir))
 
 
 def neutral_rate_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return neutral.region_summary(neutral.survey_proxies(survey.expected_real_rate(t.survey_forecasts)),
-                                  t.economies)
+    return neutral.region_summary(survey.expected_real_rate(t.survey_forecasts), t.economies)
+
+
+def neutral_rate_band_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest, mean and highest neutral-rate estimate per region and quarter."""
+    return neutral.band_by_region(neutral_results(spark, tables_dir),
+                                  Tables(spark, tables_dir).economies)
 
 
 def orphan_economy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

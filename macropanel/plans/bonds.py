@@ -26,6 +26,8 @@ NOMINAL_TYPES = ["Fixed-Rate Zero", "Fixed-Rate Semiannual"]
 # Maturity years of the linkers used as market proxies of the neutral rate.
 PROXY_MATURITIES = (2035, 2045)
 LONG_BOND_MATURITY = 2045
+# Terms, in days, of the two curve points that give the five-year rate five years ahead.
+FIVE_YEARS, TEN_YEARS = 1826.25, 3652.5
 
 
 def parse_text(rows: DataFrame) -> DataFrame:
@@ -119,6 +121,41 @@ def premium_adjusted(real_rate_4y: DataFrame, quarterly: DataFrame) -> DataFrame
         (F.col("y") - F.avg(F.col("y") - F.col("r")).over(w)).alias("adjusted"))
 
 
+def forward_real_rate(quotes: DataFrame) -> DataFrame:
+    """Five-year real rate expected five years ahead, per issuer and quarter.
+
+    Each semiannual linker's mean yield of the quarter is a point of the curve,
+    its term counted from the quarter's first day. The yields at five and ten
+    years lie on the straight line between the nearest points on either side;
+    a quarter without points on both sides of both terms gives no row. Yields
+    are used as quoted. ``forward_5y5y`` is NULL at a five-year yield of -100.
+    """
+    curve = (
+        quotes.where((F.col("bond_type") == LINKER_SEMIANNUAL) & F.col("buy_rate").isNotNull())
+        .groupBy("issuer", to_quarter("base_date").alias("date_quarter"), "maturity_date")
+        .agg(F.avg("buy_rate").alias("y"))
+        .withColumn("point", F.struct(F.datediff("maturity_date", "date_quarter").alias("term"), "y"))
+    )
+    term = F.col("point.term")
+    nearest = curve.groupBy("issuer", "date_quarter").agg(*[
+        pick(F.when(side, F.col("point"))).alias(f"{name}_{n}")
+        for n, days in ((5, FIVE_YEARS), (10, TEN_YEARS))
+        for name, pick, side in (("below", F.max, term <= days), ("above", F.min, term > days))])
+
+    def yield_at(n: int, days: float) -> Column:
+        low, high = F.col(f"below_{n}"), F.col(f"above_{n}")
+        share = (F.lit(days) - low["term"]) / (high["term"] - low["term"])
+        return low["y"] + (high["y"] - low["y"]) * share
+
+    return (
+        nearest.select("issuer", "date_quarter", yield_at(5, FIVE_YEARS).alias("real_5y"),
+                       yield_at(10, TEN_YEARS).alias("real_10y"))
+        .where(F.col("real_5y").isNotNull() & F.col("real_10y").isNotNull())
+        .withColumn("forward_5y5y", (F.try_divide(F.pow(1 + F.col("real_10y") / 100, F.lit(2)),
+                                                  1 + F.col("real_5y") / 100) - 1) * 100)
+    )
+
+
 def breakeven(quotes: DataFrame) -> DataFrame:
     """Market-implied inflation from nominal and linker yields of one maturity year."""
     nominal = F.col("bond_type").isin(*NOMINAL_TYPES)
@@ -168,7 +205,7 @@ def daily_yields(quotes: DataFrame) -> DataFrame:
 
 
 def daily_hp_trend(quotes: DataFrame, lam: float = DEFAULT_LAMBDA, chunk_rows: int = 2048,
-                   margin_rows: int = 320) -> DataFrame:
+                   margin_rows: int | None = None) -> DataFrame:
     """HP trend of each bond's daily buy yield over its life, in bounded chunks."""
     return hp_filter_long(daily_yields(quotes), ["issuer", "bond_type", "maturity_date"],
                           "base_date", "buy_rate", lam, "trend", chunk_rows, margin_rows)

@@ -139,3 +139,30 @@ SELECT survey_id, economy, date_quarter, 'bond_2035' AS proxy, bond_2035 AS "val
 UNION ALL
 SELECT survey_id, economy, date_quarter, 'bond_2045' AS proxy, bond_2045 AS "values" FROM adj
 """
+
+# Every point below a term is paired with every point above it; the nearest pair counts.
+FORWARD_REAL_RATE_SQL = f"""
+WITH {_PARSED},
+curve AS (
+    SELECT issuer, CAST(date_trunc('quarter', base_date) AS DATE) AS date_quarter,
+           maturity_date - CAST(date_trunc('quarter', base_date) AS DATE) AS term,
+           avg(buy_rate) AS y
+    FROM quotes
+    WHERE bond_type = 'Inflation-Linked Semiannual' AND buy_rate IS NOT NULL
+    GROUP BY ALL
+),
+between_points AS (
+    SELECT a.issuer, a.date_quarter, t.days,
+           a.y + (b.y - a.y) * (t.days - a.term) / (b.term - a.term) AS rate
+    FROM curve a JOIN curve b USING (issuer, date_quarter),
+         (VALUES (1826.25::DOUBLE), (3652.5::DOUBLE)) AS t(days)
+    WHERE a.term < t.days AND b.term > t.days
+    QUALIFY row_number() OVER (PARTITION BY a.issuer, a.date_quarter, t.days
+                               ORDER BY a.term DESC, b.term) = 1
+)
+SELECT f.issuer, f.date_quarter, f.rate AS real_5y, l.rate AS real_10y,
+       CASE WHEN f.rate <> -100
+            THEN ((1 + l.rate / 100) * (1 + l.rate / 100) / (1 + f.rate / 100) - 1) * 100 END AS forward_5y5y
+FROM between_points f JOIN between_points l USING (issuer, date_quarter)
+WHERE f.days < 2000 AND l.days > 2000
+"""

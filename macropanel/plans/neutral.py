@@ -210,11 +210,16 @@ def latest_estimates(published: DataFrame) -> DataFrame:
     )
 
 
-def region_summary(survey: DataFrame, economies: DataFrame) -> DataFrame:
-    """Mean four-year survey real rate per region and quarter, one vote per economy."""
+def region_summary(expected: DataFrame, economies: DataFrame) -> DataFrame:
+    """Mean four-year survey real rate per region and quarter, one vote per economy.
+
+    Like the survey proxies, it counts a survey's quarters in which both the
+    one-year and the four-year rate are there.
+    """
     per_economy = (
-        survey.where((F.col("proxy") == "survey_4y") & F.col("values").isNotNull())
-        .groupBy("economy", "date_quarter").agg(F.avg("values").alias("economy_rate"))
+        at_horizon(expected, 4).where(F.col("real_rate").isNotNull())
+        .join(at_horizon(expected, 1).drop("real_rate"), [*SURVEY_SERIES, "date_quarter"], "left_semi")
+        .groupBy("economy", "date_quarter").agg(F.avg("real_rate").alias("economy_rate"))
     )
     return (
         per_economy.join(economies.select("economy", "region"), "economy")
@@ -223,6 +228,27 @@ def region_summary(survey: DataFrame, economies: DataFrame) -> DataFrame:
     )
 
 
+def band_by_region(published: DataFrame, economies: DataFrame) -> DataFrame:
+    """Lowest, mean and highest estimate per region and quarter.
+
+    The mean takes each economy's own mean once, so an economy with many
+    surveys, GDP series or proxies weighs no more than another.
+    """
+    per_economy = (
+        published.where(F.col("values").isNotNull())
+        .groupBy("economy", "date_quarter")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("values").alias("low"),
+             F.avg("values").alias("mean"), F.max("values").alias("high"))
+    )
+    return (
+        per_economy.join(economies.select("economy", "region"), "economy")
+        .groupBy("region", "date_quarter")
+        .agg(F.count(F.lit(1)).alias("economies"), F.sum("n").alias("estimates"),
+             F.min("low").alias("low"), F.avg("mean").alias("mean_rate"),
+             F.max("high").alias("high"))
+    )
+
+
 def orphan_codes(economies: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Economy codes used by fact tables but missing from the economy list.
 

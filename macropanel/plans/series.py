@@ -11,6 +11,8 @@ data outside the quarters of a later join still shapes the fit.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ from macropanel.operators.regression import HAMILTON_LAGS, hamilton_trend, lag_r
 
 # Catalog name of the GDP series used for output gaps.
 GDP_NAME = "GDP at market prices, volume index, seasonally adjusted"
+# Series that describe an economy side by side: column name to catalog name.
+MACRO_SERIES = {
+    "gdp": GDP_NAME,
+    "consumption": "Household consumption, volume index, seasonally adjusted",
+    "production": "Industrial production, volume index",
+    "unemployment": "Unemployment rate",
+}
 # Persistence of the quasi-difference x - rho * previous x.
 QUASI_DIFFERENCE_RHO = 0.84
 # Quarters projected ahead by the Hamilton regression (its horizon h).
@@ -150,6 +159,31 @@ def monthly_to_quarterly(current: DataFrame) -> DataFrame:
     )
 
 
+def aligned_series(points: DataFrame, catalog: DataFrame,
+                   request: Mapping[str, str] = MACRO_SERIES) -> DataFrame:
+    """The requested series of each economy as columns, one row per quarter that any of them has.
+
+    ``request`` maps a column name to the series' name in the catalog; of
+    several codes with one name the smallest counts. Monthly series come as
+    quarterly means. Only points of requested codes are read further. One
+    aggregate by economy and quarter puts the columns side by side, so no
+    series loses a quarter that another lacks.
+    """
+    label = F.create_map(*[F.lit(x) for column, name in request.items() for x in (name, column)])
+    chosen = (
+        catalog.where(F.col("name").isin(*request.values()))
+        .groupBy("economy", "name").agg(F.min("code").alias("code"))
+        .select("code", label[F.col("name")].alias("_label"))
+    )
+    current = current_points(points.join(chosen.select("code"), "code", "left_semi"), catalog)
+    return (
+        current.join(chosen, "code")
+        .groupBy("economy", to_quarter("period").alias("date_quarter"))
+        .agg(*[F.avg(F.when(F.col("_label") == column, F.col("value"))).alias(column)
+               for column in request])
+    )
+
+
 def missing_quarters(current: DataFrame) -> DataFrame:
     """Calendar quarters without a row strictly inside each quarterly code's span."""
     w = Window.partitionBy("code").orderBy("period")

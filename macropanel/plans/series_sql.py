@@ -82,3 +82,28 @@ SELECT code, period, value, avg(value) OVER (PARTITION BY code) AS series_mean,
        value - avg(value) OVER (PARTITION BY code) AS demeaned
 FROM current
 """
+
+MACRO_SERIES_PANEL_SQL = f"""
+WITH {_CURRENT},
+chosen AS (
+    SELECT economy, name, min(code) AS code FROM series_catalog
+    WHERE name IN ('GDP at market prices, volume index, seasonally adjusted',
+                   'Household consumption, volume index, seasonally adjusted',
+                   'Industrial production, volume index', 'Unemployment rate')
+    GROUP BY ALL
+),
+quarterly AS (
+    SELECT c.economy, h.name, CAST(date_trunc('quarter', c.period) AS DATE) AS date_quarter,
+           avg(c.value) AS value
+    FROM current c JOIN chosen h USING (code) GROUP BY ALL
+),
+gdp AS (SELECT * FROM quarterly WHERE name LIKE 'GDP%'),
+consumption AS (SELECT * FROM quarterly WHERE name LIKE 'Household%'),
+production AS (SELECT * FROM quarterly WHERE name LIKE 'Industrial%'),
+unemployment AS (SELECT * FROM quarterly WHERE name LIKE 'Unemployment%')
+SELECT economy, date_quarter, g.value AS gdp, c.value AS consumption, p.value AS production,
+       u.value AS unemployment
+FROM gdp g FULL JOIN consumption c USING (economy, date_quarter)
+FULL JOIN production p USING (economy, date_quarter)
+FULL JOIN unemployment u USING (economy, date_quarter)
+"""

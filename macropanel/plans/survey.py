@@ -237,6 +237,28 @@ def latest_forecasts(current: DataFrame) -> DataFrame:
     )
 
 
+def horizon_coverage(current: DataFrame, horizons: Sequence[int] = range(5)) -> DataFrame:
+    """Current CPI and policy-rate rows per survey, window, month and horizon, zeros included.
+
+    A month in which the survey has any current row gives one row per horizon;
+    ``covered`` tells where both indicators are there, so that a real rate exists.
+    """
+    keys = ["survey_id", "economy", "calc_base", "month"]
+
+    def rows_of(indicator: str, h: int) -> Column:
+        return F.count(F.when((F.col("indicator") == indicator) & (F.col("horizon") == h), 1))
+
+    months = (
+        current.where(F.col("calc_base").isin(0, 1)).withColumn("month", to_month("obs_date"))
+        .groupBy(*keys)
+        .agg(F.array(*[F.struct(F.lit(h).alias("horizon"), rows_of(CPI, h).alias("cpi_rows"),
+                                rows_of(POLICY_RATE, h).alias("policy_rows"))
+                       for h in horizons]).alias("_h"))
+    )
+    return (months.select(*keys, F.inline("_h"))
+            .withColumn("covered", (F.col("cpi_rows") > 0) & (F.col("policy_rows") > 0)))
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """Data-quality counts of the raw feed per survey.
 

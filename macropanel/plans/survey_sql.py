@@ -171,3 +171,24 @@ SELECT p.survey_id, p.economy, p."rows", p."rows" - d.distinct_rows AS repeated_
 FROM per_row p JOIN per_distinct d USING (survey_id, economy)
 LEFT JOIN cur c USING (survey_id, economy)
 """
+
+SURVEY_HORIZON_COVERAGE_SQL = f"""
+WITH {_CURRENT},
+dated AS (
+    SELECT survey_id, economy, calc_base, indicator,
+           CAST(date_trunc('month', obs_date) AS DATE) AS month,
+           CAST(target_year AS INTEGER) - year(obs_date) AS ahead
+    FROM current WHERE calc_base IN (0, 1)
+),
+months AS (SELECT DISTINCT survey_id, economy, calc_base, month FROM dated),
+grid AS (SELECT m.*, CAST(h.horizon AS INTEGER) AS horizon FROM months m, range(5) AS h(horizon))
+SELECT g.survey_id, g.economy, g.calc_base, g.month, g.horizon,
+       count(*) FILTER (d.indicator = 'CPI') AS cpi_rows,
+       count(*) FILTER (d.indicator = 'Policy rate') AS policy_rows,
+       count(*) FILTER (d.indicator = 'CPI') > 0
+           AND count(*) FILTER (d.indicator = 'Policy rate') > 0 AS covered
+FROM grid g LEFT JOIN dated d
+  ON d.survey_id = g.survey_id AND d.economy = g.economy AND d.calc_base = g.calc_base
+ AND d.month = g.month AND d.ahead = g.horizon
+GROUP BY ALL
+"""

@@ -1,34 +1,25 @@
-"""Table sinks that never delete data they did not write in the same run.
+"""Table sinks: ordinary Parquet, one folder per run, nothing ever removed.
 
-``write_new_table`` writes to a folder that must not exist yet.
-
-``PublishedTable`` is a partitioned table whose partitions are replaced whole
-and atomically. Each commit writes its partitions under a fresh data folder,
-then records, in one small Spark write, which data folder is current for every
-partition. A reader only follows the latest complete record, so a run stopped
-half way leaves no partial or repeated rows; the rerun simply commits again.
-Readers open only the live partition folders, never the superseded ones.
-One writer at a time is assumed.
+A job may run again in the same folder, after a stop or on newer input. Each
+run writes its rows to a folder of its own, ``<table>/run=<id>``, so a later
+run neither fails on nor damages what an earlier one left. Run ids sort by
+time; readers take the latest run of what they read (:func:`latest_run`,
+:func:`latest_attempts`). Deleting old runs is left to whoever owns the folder.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("value", T.StringType()),
-    T.StructField("dir", T.StringType()),
-    T.StructField("commit", T.StringType()),
-    T.StructField("meta", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
+
+def new_run_id() -> str:
+    """An id that sorts after all earlier ones; a letter keeps it from reading as a number."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex}"
 
 
 def new_attempt() -> str:
@@ -42,123 +33,28 @@ def latest_attempts(df: DataFrame, batch_col: str) -> DataFrame:
     return df.join(last, [batch_col, "attempt"], "left_semi").drop("attempt")
 
 
-def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    read_back: bool = True) -> DataFrame | None:
-    """Write ``df`` as Parquet to a new folder; return the table read back if asked."""
+def write_run(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new run of ``table``; returns the run's id."""
+    run = new_run_id()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path) if read_back else None
+    writer.parquet(f"{table.rstrip('/')}/run={run}")
+    return run
 
 
-class PublishedTable:
-    """A table of whole partitions on ``partition_col``, replaced by atomic commits.
+def write_new_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new run of ``table`` and return the rows read back, with its columns.
 
-    Layout under ``root``::
-
-        data/commit=<id>/<partition_col>=<value>/part-*.parquet
-        log/seq=<n>/attempt=<id>/part-*.json    one row per live partition: value, folder
-                                   name, commit, plus the commit's ``meta`` text
+    The columns are declared on reading, so a result without rows reads back
+    as an empty table, and partition values keep their type.
     """
+    run = write_run(df, table, partition_by)
+    return (df.sparkSession.read.schema(df.schema).parquet(f"{table.rstrip('/')}/run={run}")
+            .select(*df.columns))
+
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_col = partition_col
-        # (seq, {value: (dir, commit)}, meta) of the latest commit, read once.
-        self._state: tuple[int, dict[str, tuple[str, str]], str | None] | None = None
-
-    @property
-    def _data(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/log"
-
-    def _latest(self) -> tuple[int, dict[str, tuple[str, str]], str | None]:
-        if self._state is None:
-            self._state = self._read_latest()
-        return self._state
-
-    def _read_latest(self) -> tuple[int, dict[str, tuple[str, str]], str | None]:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log)
-            top = log.agg(F.max("seq")).first()[0]
-        except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, {}, None
-            raise
-        if top is None:
-            return 0, {}, None
-        rows = log.where(F.col("seq") == top).collect()
-        meta = next((r["meta"] for r in rows if r["meta"] is not None), None)
-        live = {r["value"]: (r["dir"], r["commit"]) for r in rows if r["value"] is not None}
-        return int(top), live, meta
-
-    def meta(self) -> str | None:
-        """The ``meta`` text recorded by the latest commit, if any."""
-        return self._latest()[2]
-
-    def partitions(self) -> list[str]:
-        return sorted(self._latest()[1])
-
-    def commit(self, df: DataFrame, meta: str | None = None, replace_all: bool = False,
-               replace: Iterable[str] | None = None) -> None:
-        """Replace the partitions present in ``df`` (every partition if ``replace_all``).
-
-        Partitions absent from ``df`` keep their current rows, unless
-        ``replace_all`` is set or they are listed in ``replace``, in which case
-        they are dropped. The partitions written are found by listing the
-        files of the new commit, without reading the data again.
-        """
-        seq, live, _ = self._latest()
-        commit_id = "c" + uuid.uuid4().hex  # a letter keeps the folder name from reading as a number
-        target = f"{self._data}/commit={commit_id}"
-        df.write.mode("errorifexists").partitionBy(self.partition_col).parquet(target)
-        mapping = {} if replace_all else dict(live)
-        for value in replace or []:
-            mapping.pop(str(value), None)
-        for value, folder in self._written_partitions(target).items():
-            mapping[value] = (folder, commit_id)
-        rows = [(v, d, c, meta) for v, (d, c) in sorted(mapping.items())] or [(None, None, None, meta)]
-        entry = self.spark.createDataFrame(rows, "value string, dir string, commit string, meta string")
-        # A folder per attempt: what a stopped write left behind is not in the way of the next.
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/seq={seq + 1}/{new_attempt()}")
-        self._state = (seq + 1, {v: (d, c) for v, d, c, _ in rows if v is not None}, meta)
-
-    def _written_partitions(self, target: str) -> dict[str, str]:
-        marker = f"/{self.partition_col}="
-        found: dict[str, str] = {}
-        try:
-            files = self.spark.read.parquet(target).inputFiles()
-        except Exception as exc:  # an empty frame writes no partition folder
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-                return found
-            raise
-        for path in files:
-            if marker in path:
-                # File names come back as URIs: decoding once gives the folder name
-                # on disk, decoding that (Spark's own escaping) gives the value.
-                folder = unquote(path.split(marker, 1)[1].split("/", 1)[0])
-                found[unquote(folder)] = f"{self.partition_col}={folder}"
-        return found
-
-    def read(self, values: Iterable[str] | None = None) -> DataFrame:
-        """Rows of the latest commit, optionally of the given partition values only.
-
-        The partition column comes back as text, exactly as written, rather
-        than with a type guessed from the folder names.
-        """
-        _, live, _ = self._latest()
-        chosen = live if values is None else {str(v): live[str(v)] for v in values
-                                              if str(v) in live}
-        if not chosen:
-            raise ValueError(f"no committed partition to read under {self.root}")
-        paths = [f"{self._data}/commit={c}/{d}" for d, c in chosen.values()]
-        stored = self.spark.read.parquet(paths[0]).schema
-        schema = T.StructType([*stored.fields, T.StructField("commit", T.StringType()),
-                               T.StructField(self.partition_col, T.StringType())])
-        data = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return data.drop("commit")
+def latest_run(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the latest run of ``table``."""
+    rows = spark.read.parquet(table)
+    return rows.where(F.col("run") == rows.agg(F.max("run")).first()[0]).drop("run")

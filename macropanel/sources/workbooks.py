@@ -6,6 +6,9 @@ library: an .xlsx file is a zip of XML parts. Only the named sheet is read;
 shared and inline strings, sparse cells and numeric cells are handled, and
 rows up to ``skip_rows`` are skipped. Each workbook is one record, so the work
 spreads over as many tasks as there are files.
+
+:func:`read_gap_workbooks` also tells which economy and report a workbook
+belongs to, from the folders it lies in, and names workbooks that cannot be read.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ import zipfile
 from collections.abc import Iterator
 from io import BytesIO
 from xml.etree import ElementTree
+from zlib import error as ZlibError
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +39,8 @@ CELLS = T.StructType([
     T.StructField("cell_c", T.StringType()),
 ])
 
+UNREADABLE = "unreadable"
+
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -110,7 +116,7 @@ def read_sheet_rows(content: bytes, sheet: str, skip_rows: int,
                 values[column] = shared[int(v.text)]
             elif kind == "inlineStr":
                 values[column] = _text(c)
-            elif kind in ("str", "b") and v is not None:
+            elif kind in ("str", "b", "d", "e") and v is not None:  # formula text, truth value, date, error
                 values[column] = v.text
             elif v is not None and v.text is not None:
                 values[column] = _number_text(v.text)
@@ -119,18 +125,59 @@ def read_sheet_rows(content: bytes, sheet: str, skip_rows: int,
     return out
 
 
-def scan_workbooks(spark: SparkSession, folder: str, sheet: str, skip_rows: int = 8) -> DataFrame:
-    """Cells A-C of every row after ``skip_rows`` of ``sheet``, for each .xlsx in ``folder``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+def _workbook_rows(spark: SparkSession, folder: str, sheet: str, skip_rows: int,
+                   pattern: str) -> DataFrame:
+    """Rows of the sheet with the workbook's ``path``; a broken workbook gives one row with ``unreadable``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    schema = T.StructType([T.StructField("path", T.StringType()), *CELLS[1:],
+                           T.StructField(UNREADABLE, T.StringType())])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                name = posixpath.basename(path)
-                for number, (a, b, c) in read_sheet_rows(bytes(content), sheet, skip_rows):
-                    rows.append((name, sheet, number, a, b, c))
-            yield pd.DataFrame(rows, columns=CELLS.fieldNames())
-
-    return files.mapInPandas(parse, CELLS).withColumn("row_number", F.col("row_number").cast("int"))
+                try:
+                    rows = [(path, sheet, number, a, b, c, None)
+                            for number, (a, b, c) in read_sheet_rows(bytes(content), sheet, skip_rows)]
+                except (zipfile.BadZipFile, ZlibError, ElementTree.ParseError, KeyError,
+                        IndexError, ValueError) as broken:
+                    rows = [(path, sheet, None, None, None, None, f"{type(broken).__name__}: {broken}")]
+                out = pd.DataFrame(rows, columns=schema.fieldNames())
+                yield out.astype({"row_number": "Int32"})
+
+    return files.mapInPandas(parse, schema)
+
+
+def _folder_value(path: str, key: str) -> Column:
+    """What the folder ``<key>=<value>`` on the way to a file says; escaped letters are restored."""
+    value = F.regexp_extract(path, rf"/{key}=([^/]*)/", 1)
+    return F.when(value != "", F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))))
+
+
+def _workbook_name() -> Column:
+    """The folder ``workbook=<name>``, if a workbook lies in one, else its file's name."""
+    return F.coalesce(_folder_value("path", "workbook"), F.regexp_extract("path", r"([^/]*)$", 1)).alias("workbook")
+
+
+def scan_workbooks(spark: SparkSession, folder: str, sheet: str, skip_rows: int = 8,
+                   pattern: str = "*.xlsx") -> DataFrame:
+    """Cells A-C of every row after ``skip_rows`` of ``sheet``, for each workbook in ``folder``."""
+    rows = _workbook_rows(spark, folder, sheet, skip_rows, pattern)
+    return rows.where(F.col(UNREADABLE).isNull()).select(
+        _workbook_name(), *CELLS.fieldNames()[1:])
+
+
+def read_gap_workbooks(spark: SparkSession, folder: str, sheet: str, skip_rows: int = 8,
+                       pattern: str = "*.xlsx") -> DataFrame:
+    """Sheet rows of gap workbooks filed in folders ``economy=<code>/report=<yyyymm>``.
+
+    A further folder ``workbook=<name>`` names the workbook, else its file does.
+    Columns as in the table of sheet rows, and ``unreadable``: why a workbook
+    could not be read (it then gives this one row). A workbook without the
+    sheet gives no rows; one that was delivered twice counts once.
+    """
+    rows = _workbook_rows(spark, folder, sheet, skip_rows, pattern)
+    return rows.select(
+        _workbook_name(), _folder_value("path", "economy").alias("economy"),
+        _folder_value("path", "report").alias("report"),
+        *CELLS.fieldNames()[1:], UNREADABLE).distinct()

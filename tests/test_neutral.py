@@ -109,7 +109,7 @@ def test_report_and_derived_tables(spark, folder):
     rep = report.toPandas()
     assert set(rep.result) == {"survey", "high_frequency", "low_frequency", "term_premium",
                                "long_bond"}
-    results = jobs.neutral_results(spark, folder, shared=False)
+    results = jobs.neutral_results(spark, folder)
     columns, got = spark_rows(report)
     _, want = spark_rows(results.select(*columns))
     assert_same_rows(got, want, columns)

@@ -35,6 +35,10 @@ CASES = {
     "series_quasi_difference": (jobs.series_quasi_difference,
                                 series_sql.SERIES_QUASI_DIFFERENCE_SQL),
     "series_demean": (jobs.series_demean, series_sql.SERIES_DEMEAN_SQL),
+    "macro_series_panel": (jobs.macro_series_panel, series_sql.MACRO_SERIES_PANEL_SQL),
+    "survey_horizon_coverage": (jobs.survey_horizon_coverage,
+                                survey_sql.SURVEY_HORIZON_COVERAGE_SQL),
+    "forward_real_rate": (jobs.forward_real_rate, bonds_sql.FORWARD_REAL_RATE_SQL),
     "load_bond_quotes": (jobs.load_bond_quotes, bonds_sql.TYPED_BOND_QUOTES_SQL),
     "bond_quarterly_mean": (jobs.bond_quarterly_mean, bonds_sql.BOND_QUARTERLY_MEAN_SQL),
     "bond_yield_quarterly": (jobs.bond_yield_quarterly, bonds_sql.BOND_PROXY_YIELDS_SQL),

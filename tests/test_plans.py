@@ -15,7 +15,8 @@ USES_PYTHON = {
     "gap_agreement", "gap_persistence_fit", "rate_gap_panel", "neutral_survey",
     "neutral_high_frequency", "neutral_low_frequency", "neutral_long_bond",
     "gap_implied_rate_grid", "neutral_rate_changes", "neutral_rate_range", "neutral_rate_latest",
-    "neutral_rate_region_summary", "real_rate_curve_hp", "policy_stance",
+    "real_rate_curve_hp", "policy_stance",
+    "neutral_rate_band_by_region", "neutral_results",
 }
 WRITERS = {"load_survey_forecasts", "load_series_points", "load_bond_quotes", "load_official_gap",
            "neutral_rate_report"}

@@ -1,13 +1,10 @@
 """Smooth series, large ids, sheet cells without positions, and writes that are repeated after a stop."""
 
-import os
-
 import numpy as np
 
 from macropanel.functions import columns
 from macropanel.operators.hp import hp_filter, hp_solve
 from macropanel.operators.regression import HAMILTON_LAGS, hamilton_trend
-from macropanel.sources.sinks import PublishedTable
 from macropanel.streaming.sink import UpdateLog
 
 
@@ -41,14 +38,6 @@ def test_numbers_with_exponents(spark):
     assert [r[0] for r in df.select(columns.decimal_number("c")).collect()] == [5e-05, 1500.0, None]
 
 
-def test_commit_after_a_stop_during_the_log_write(spark, tmp_path):
-    df = spark.createDataFrame([(1, "a")], "v int, part string")
-    table = PublishedTable(spark, str(tmp_path), "part")
-    os.makedirs(tmp_path / "log" / "seq=1" / "attempt=a0" / "_temporary")
-    table.commit(df)
-    assert PublishedTable(spark, str(tmp_path), "part").read().count() == 1
-
-
 def test_replayed_batch_with_slightly_other_sums_counts_once(spark, tmp_path):
     log = UpdateLog(spark, str(tmp_path), ["k"])
     for value in (0.1 + 0.2, 0.3):

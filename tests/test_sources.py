@@ -1,51 +1,13 @@
-"""File sources: round trips through the raw formats and scan pushdown."""
-
-import json
-import os
-import tempfile
+"""Table scans: the code filter reaches the files."""
 
+from pyspark.sql import functions as F
 
 from data_folder import tables
-from compare import assert_same_rows, spark_rows
-from macropanel.sources.files import read_quote_csv, read_survey_json, scan_series
 from macropanel.sources.tables import read_table
 
 
-def same(a, b):
-    columns, got = spark_rows(a)
-    _, want = spark_rows(b.select(*columns))
-    assert_same_rows(got, want, columns)
-
-
-def test_survey_json_lines_and_pages(spark):
-    raw = read_table(spark, tables("sf0.001"), "survey_forecasts")
-    folder = tempfile.mkdtemp(prefix="survey-json-")
-    raw.write.json(os.path.join(folder, "lines"))
-    same(read_survey_json(spark, os.path.join(folder, "lines")), raw)
-    rows = [json.loads(r) for r in raw.limit(50).toJSON().collect()]
-    pages = os.path.join(folder, "pages")
-    os.makedirs(pages)
-    for i in range(0, len(rows), 20):
-        with open(os.path.join(pages, f"page{i}.json"), "w") as f:
-            json.dump({"value": rows[i:i + 20]}, f)
-    got = read_survey_json(spark, pages, paged=True)
-    assert got.count() == 50
-    same(got, spark.read.schema(raw.schema).json(os.path.join(folder, "lines")).limit(0)
-         .unionByName(raw.limit(50)))
-
-
-def test_quote_csv_round_trip(spark):
-    raw = read_table(spark, tables("sf0.001"), "bond_quotes")
-    folder = tempfile.mkdtemp(prefix="quotes-csv-")
-    renamed = raw.withColumnRenamed("bond_type", "Tipo Titulo")  # header text is not relied on
-    (renamed.write.option("sep", ";").option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(os.path.join(folder, "csv")))
-    same(read_quote_csv(spark, os.path.join(folder, "csv")), raw)
-
-
 def test_series_scan_pushes_code_filter(spark):
-    df = scan_series(spark, tables("sf0.001"), [20000, 20010])
+    df = read_table(spark, tables("sf0.001"), "series_points").where(F.col("code").isin(20000, 20010))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "In(code, [20000,20010])" in plan.split("PushedFilters", 1)[1]
     assert set(r.code for r in df.select("code").distinct().collect()) <= {20000, 20010}
