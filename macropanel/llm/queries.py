@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm import bpe, line_dedup, mixing, neighbours, quality, simhash, toxicity
+from macropanel.llm import bpe, line_dedup, mixing, neighbours, quality, sharding, simhash, toxicity
 from macropanel.llm.context_mixing import score_texts
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.repeats import remove_repeats
+from macropanel.llm.shared import materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,13 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(_table(spark, tables_dir, "documents"), learned=_fold(5) != 1)
     return scored.select("doc_id", F.coalesce(_fold(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal row count, cut from a curve through source, language and length."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "lang", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    sharded = sharding.shard_rows(materialize(docs, "sizes"), ["source", "lang", "size"], n_shards=40)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
