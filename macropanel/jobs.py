@@ -166,6 +166,12 @@ def gdp_real_time_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.real_time_gdp_gap(t.series_points, t.series_catalog)
 
 
+def gdp_gap_hp_vintage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HP output gap of every GDP vintage at every quarter, beside its final value."""
+    t = Tables(spark, tables_dir)
+    return series.gdp_gap_by_vintage(t.series_points, t.series_catalog)
+
+
 def hamilton_gdp_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return series.hamilton_forecast(_current_series(spark, tables_dir), t.series_catalog)

@@ -5,105 +5,105 @@ The trend t of a series y (n rows in period order) minimises
     sum_i (y_i - t_i)^2 + lam * sum_i (t_{i+1} - 2 t_i + t_{i-1})^2,
 
 that is, it solves (I + lam D'D) t = y with D the second-difference matrix.
-The matrix is symmetric positive definite with five bands, so a banded LDL'
-factorisation solves it in O(n); several measures sharing the same rows reuse
-one factorisation. Neighbours are consecutive rows, so a missing period is
-stepped over. Fewer than three rows return the input. A missing value makes
-that measure's trend missing for the whole series.
-
-Spark distributes the series: one grouped-map call per series for ordinary
-(quarterly, monthly) data, whose length is bounded by the calendar. Very long
-series (daily data) are cut into overlapping chunks: the influence of a row on
-the trend decays geometrically with distance (by about 0.894 per row at
-lam = 1600), so a margin of a few hundred rows on each side of a chunk's core
-gives the exact trend to well below 1e-9 while no task holds a whole series.
+Neighbours are consecutive rows, so a missing period is stepped over. Fewer
+than three rows return the input. A missing value makes that measure's trend
+missing for the whole series.
+
+The solution depends on y by a matrix that follows from n and lam alone. All
+series of one length are therefore smoothed at once: short ones by a product
+with that matrix, long ones by a convolution, whose weights are known in closed
+form, and a correction at both ends.
+
+Spark distributes the series: whole ones for ordinary (quarterly, monthly)
+data, whose length is bounded by the calendar. Very long series (daily data)
+are cut into overlapping chunks: the influence of a row on the trend decays
+geometrically with distance (by about 0.894 per row at lam = 1600), so a margin
+of a few hundred rows on each side of a chunk's core gives the exact trend to
+well below 1e-9 while no task holds a whole series.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_LAMBDA = 1600.0
+# Rows up to which a series is smoothed by the whole matrix.
+SHORT = 128
 
 
-def _factor(n: int, lam: float) -> tuple[list[float], list[float], list[float]]:
-    """Banded LDL' factors (d, e, f) of I + lam D'D for n >= 3 rows.
+def _penalty(t: np.ndarray) -> np.ndarray:
+    """D'D t, down the columns."""
+    bends = np.diff(t, 2, axis=0)
+    out = np.zeros_like(t)
+    out[:-2] += bends
+    out[1:-1] -= 2 * bends
+    out[2:] += bends
+    return out
 
-    L has ones on the diagonal, e below it and f two below; D is diag(d).
-    Plain Python floats: the recurrence is sequential, and scalar float
-    arithmetic is several times faster than NumPy scalars for it.
+
+def _times(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``matrix @ columns``, but each column is rounded alike whatever stands beside it.
+
+    So a series' trend does not depend on how the rows were dealt out over tasks.
+    """
+    out = np.zeros((len(matrix), columns.shape[1]))
+    for weights, row in zip(matrix.T, columns):
+        out += weights[:, None] * row
+    return out
+
+
+@lru_cache(maxsize=2 * SHORT)
+def smoother(n: int, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
+    """The matrix that takes a series of ``n`` rows to its trend."""
+    return np.linalg.inv(np.eye(n) + lam * _penalty(np.eye(n))) if n > 2 else np.eye(n)
+
+
+def _convolved(y: np.ndarray, lam: float, root: complex) -> np.ndarray:
+    """Trend of long series: as if nothing lay beyond their ends, then mended there.
+
+    Without ends, row k steps away weighs Re(scale * root**k). What then is
+    wrong in the first and last two rows is put right by the four ways in which
+    a trend can fade out from an end.
     """
-    d = [0.0] * n
-    e = [0.0] * n
-    f = [0.0] * n
-    last = n - 3  # rows 0..n-3 start a second difference
-    for i in range(n):
-        r0 = 1.0 if i <= last else 0.0
-        r1 = 1.0 if 1 <= i <= last + 1 else 0.0
-        r2 = 1.0 if 2 <= i <= last + 2 else 0.0
-        di = 1.0 + lam * (r0 + 4.0 * r1 + r2)
-        bi = -2.0 * lam * (r0 + r1)
-        if i >= 1:
-            di -= e[i - 1] * e[i - 1] * d[i - 1]
-            bi -= f[i - 1] * e[i - 1] * d[i - 1]
-        if i >= 2:
-            di -= f[i - 2] * f[i - 2] * d[i - 2]
-        d[i] = di
-        e[i] = bi / di
-        f[i] = lam * r0 / di
-    return d, e, f
-
-
-def _substitute(y: list[float], d: list[float], e: list[float], f: list[float]) -> list[float]:
     n = len(y)
-    z = [0.0] * n
-    for i in range(n):
-        zi = y[i]
-        if i >= 1:
-            zi -= e[i - 1] * z[i - 1]
-        if i >= 2:
-            zi -= f[i - 2] * z[i - 2]
-        z[i] = zi
-    t = [0.0] * n
-    for i in range(n - 1, -1, -1):
-        ti = z[i] / d[i]
-        if i + 1 < n:
-            ti -= e[i] * t[i + 1]
-        if i + 2 < n:
-            ti -= f[i] * t[i + 2]
-        t[i] = ti
-    return t
+    fade = root ** np.arange(n)
+    scale = 1 / (1j * np.sqrt(lam) * (1 / root - root))
+    weights = (scale * fade).real
+    size = 1 << (2 * n - 1).bit_length()
+    kernel = np.concatenate([weights, np.zeros(size - 2 * n + 1), weights[:0:-1]])
+    spectrum = np.fft.rfft(y, size, axis=0) * np.fft.rfft(kernel)[:, None]
+    trend = np.fft.irfft(spectrum, size, axis=0)[:n]
+    modes = np.stack([fade.real, fade.imag, fade.real[::-1], fade.imag[::-1]], axis=1)
+    ends = [0, 1, -2, -1]
+    wrong = (y - trend - lam * _penalty(trend))[ends]
+    shares = np.linalg.inv((modes + lam * _penalty(modes))[ends])
+    return trend + _times(modes, _times(shares, wrong))
 
 
 def hp_solve(y: np.ndarray, lam: float = DEFAULT_LAMBDA) -> np.ndarray:
-    """HP trend of each column of ``y`` (shape n or n x m), by banded LDL'.
+    """HP trend of each column of ``y`` (shape n or n x m).
 
     Columns holding a NaN give an all-NaN trend; other columns are unaffected.
-    The factorisation depends only on n and lam and is shared by all columns.
     """
     y = np.asarray(y, dtype=float)
-    single = y.ndim == 1
-    if single:
-        y = y[:, None]
-    n, m = y.shape
-    if n < 3:
-        out = y.copy()
-        return out[:, 0] if single else out
-    d, e, f = _factor(n, float(lam))
-    t = np.empty_like(y)
-    for j in range(m):
-        col = y[:, j]
-        if np.isnan(col).any():
-            t[:, j] = np.nan
-        else:
-            t[:, j] = _substitute(col.tolist(), d, e, f)
-    return t[:, 0] if single else t
+    if y.ndim == 1:
+        return hp_solve(y[:, None], lam)[:, 0]
+    n, lam = len(y), float(lam)
+    if n <= SHORT:
+        return _times(smoother(n, lam), y)
+    middle = 1 - 0.5j / np.sqrt(lam) if lam else 1j
+    root = middle - np.sqrt(middle ** 2 - 1)
+    root = root if abs(root) < 1 else 1 / root
+    if n * (1 - abs(root)) < 8:  # the ends are too near for their corrections to be told apart
+        return _times(smoother.__wrapped__(n, lam), y)
+    return _convolved(y, lam, root) if lam else y.copy()
 
 
 def _as_nullable(values: np.ndarray) -> pd.Series:
@@ -136,21 +136,22 @@ def _keys_restored(result: DataFrame, original: DataFrame, keys: Sequence[str])
 
 
 def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-              lam: float = DEFAULT_LAMBDA, trend_names: Sequence[str] | None = None) -> DataFrame:
+              lam: float = DEFAULT_LAMBDA, trend_names: Sequence[str] | None = None,
+              keep: Sequence[str] = ()) -> DataFrame:
     """Add the HP trend of each value column, per series, as ``trend_names``.
 
     Rows are hash-partitioned by the series keys and sorted by keys and
     ``order`` inside each partition, so every series is a consecutive run;
-    one Python call per partition (Arrow batches) then solves run after run,
-    carrying a series cut by a batch boundary into the next batch. This avoids
-    a per-series call when there are many short series. Output keeps only
-    ``keys``, ``order``, ``values`` and the trends. A series with a repeated
-    ``order`` value is rejected with an error.
+    one Python call per partition then takes Arrow batch after batch and
+    smooths all series of one length together, carrying a series cut by a batch
+    boundary into the next batch. Output holds only ``keys``, ``order``,
+    ``values``, the columns to ``keep`` and the trends. A series with a
+    repeated ``order`` value is rejected with an error.
     """
     keys = list(keys)
     values = list(values)
     trend_names = list(trend_names or [f"{v}_trend" for v in values])
-    cols = [*keys, order, *values]
+    cols = [*keys, order, *values, *keep]
     sub = _keys_as_text(df.select(*cols), keys)
     schema = T.StructType(
         [sub.schema[c] for c in cols] + [T.StructField(t, T.DoubleType()) for t in trend_names]
@@ -158,14 +159,18 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     names = [f.name for f in schema.fields]
 
     def solve_runs(pdf: pd.DataFrame) -> pd.DataFrame:
-        starts = list(_run_starts(pdf, keys)) + [len(pdf)]
-        y_all = pdf[values].astype("float64").to_numpy(dtype=float, na_value=np.nan)
-        trend = np.empty_like(y_all)
-        order_values = pdf[order].to_numpy()
-        for a, b in zip(starts[:-1], starts[1:]):
-            if len(set(order_values[a:b])) != b - a:
-                raise ValueError(f"HP filter: series has a repeated {order!r} value")
-            trend[a:b] = hp_solve(y_all[a:b], lam)
+        starts = _run_starts(pdf, keys)
+        y = pdf[values].astype("float64").to_numpy(dtype=float, na_value=np.nan)
+        at = pdf[order].to_numpy()
+        repeated = np.append(False, at[1:] == at[:-1])
+        repeated[starts] = False
+        if repeated.any():
+            raise ValueError(f"HP filter: series has a repeated {order!r} value")
+        trend = np.empty_like(y)
+        lengths = np.diff(np.append(starts, len(pdf)))
+        for n in np.unique(lengths):
+            rows = np.arange(n)[:, None] + starts[lengths == n]
+            trend[rows] = hp_solve(y[rows].reshape(n, -1), lam).reshape(*rows.shape, -1)
         out = pdf.reset_index(drop=True)
         for j, name in enumerate(trend_names):
             out[name] = _as_nullable(trend[:, j])
@@ -190,6 +195,16 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     return _keys_restored(solved, df, keys)
 
 
+def end_weights(spark: SparkSession, rows: int, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """What each row adds to the trend of a series' last row: (n, from_end, weight).
+
+    For series of 1 to ``rows`` rows; ``from_end`` counts from 0. The trend at
+    the end of a sample is then a weighted sum, without smoothing the series.
+    """
+    table = [(n, k, float(w)) for n in range(1, rows + 1) for k, w in enumerate(smoother(n, lam)[-1][::-1])]
+    return spark.createDataFrame(table, "n int, from_end int, weight double")
+
+
 def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
                    lam: float = DEFAULT_LAMBDA, trend_name: str = "trend",
                    chunk_rows: int = 2048, margin_rows: int | None = None,
@@ -232,18 +247,6 @@ def hp_filter_long(df: DataFrame, keys: Sequence[str], order: str, value: str,
         *cols, "_idx",
         F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("_chunk"),
     )
-    schema = T.StructType(
-        [sub.schema[c] for c in cols] + [T.StructField(trend_name, T.DoubleType())]
-    )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_idx", kind="mergesort").reset_index(drop=True)
-        y = pdf[value].astype("float64").to_numpy(dtype=float, na_value=np.nan)
-        trend = hp_solve(y, lam)
-        chunk = int(pdf["_chunk"].iloc[0])
-        core = (pdf["_idx"] // size) == chunk
-        out = pdf.loc[core, cols].reset_index(drop=True)
-        out[trend_name] = _as_nullable(trend[core.to_numpy()])
-        return out
-
-    return _keys_restored(assigned.groupBy(*keys, "_chunk").applyInPandas(solve, schema), df, keys)
+    solved = hp_filter(assigned, [*keys, "_chunk"], "_idx", [value], lam, [trend_name], keep=[order])
+    core = solved.where(F.floor(F.col("_idx") / size) == F.col("_chunk"))
+    return _keys_restored(core.select(*cols, trend_name), df, keys)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions import percent_gap, to_month, to_quarter
-from macropanel.operators.hp import DEFAULT_LAMBDA, hp_filter
+from macropanel.operators.hp import DEFAULT_LAMBDA, end_weights, hp_filter
 from macropanel.operators.latest import latest_value, mean_at_time
 from macropanel.operators.panel import add_lags, demean
 from macropanel.operators.regression import HAMILTON_LAGS, hamilton_trend, lag_regression
@@ -92,8 +92,7 @@ def gdp_codes(catalog: DataFrame) -> DataFrame:
 
 def hp_trend(current: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """HP trend and cycle of every code over its whole history."""
-    trend = hp_filter(current.select("code", "period", "value"), ["code"], "period",
-                      ["value"], lam, ["trend"])
+    trend = hp_filter(current, ["code"], "period", ["value"], lam, ["trend"])
     return trend.withColumn("cycle", F.col("value") - F.col("trend"))
 
 
@@ -116,8 +115,8 @@ def ols_lag_fit(current: DataFrame, catalog: DataFrame) -> DataFrame:
 def gdp_gap_hp(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Output gap of each GDP code from its HP trend, in percent of trend."""
     gdp = current.join(gdp_codes(catalog).select("code"), "code", "left_semi")
-    trend = hp_trend(gdp)
-    return trend.join(gdp.select("code", "economy", "period"), ["code", "period"]).select(
+    trend = hp_filter(gdp, ["code"], "period", ["value"], trend_names=["trend"], keep=["economy"])
+    return trend.select(
         "code", "economy", F.col("period").alias("date_quarter"), F.col("value").alias("gdp"),
         "trend", percent_gap("value", "trend").alias("gap_hp"))
 
@@ -211,9 +210,8 @@ def vintage_revisions(points: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def real_time_gdp_gap(points: DataFrame, catalog: DataFrame,
-                      lam: float = DEFAULT_LAMBDA) -> DataFrame:
-    """End-of-sample HP gap of each GDP code as each of its vintages showed it.
+def _snapshots(points: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """GDP data as each vintage showed them, and the vintages: (code, period, value, _vno), (code, vintage, _vno, _nv).
 
     The data as of vintage v holds, per quarter, the value of the latest
     vintage not after v. Each (period, vintage value) is valid from its
@@ -226,31 +224,61 @@ def real_time_gdp_gap(points: DataFrame, catalog: DataFrame,
                                                "left_semi")
     per_vintage = mean_at_time(valid, ["code", "period"], "published_at", "value", "value")
     vintages = (
-        per_vintage.select("code", "published_at").distinct()
-        .withColumn("_vno", F.row_number().over(Window.partitionBy("code").orderBy("published_at")))
+        per_vintage.select("code", F.col("published_at").alias("vintage")).distinct()
+        .withColumn("_vno", F.row_number().over(Window.partitionBy("code").orderBy("vintage")))
         .withColumn("_nv", F.count(F.lit(1)).over(Window.partitionBy("code")))
     )
     restated = per_vintage.withColumn(
         "_next", F.lead("published_at").over(Window.partitionBy("code", "period").orderBy("published_at")))
-    start = vintages.select("code", "published_at", "_vno", "_nv")
-    stop = vintages.select("code", F.col("published_at").alias("_next"), F.col("_vno").alias("_next_vno"))
+    start = vintages.withColumnRenamed("vintage", "published_at")
+    stop = vintages.select("code", F.col("vintage").alias("_next"), F.col("_vno").alias("_next_vno"))
     spans = (
         restated.join(start, ["code", "published_at"])
         .join(stop, ["code", "_next"], "left")
         .withColumn("_last", F.coalesce(F.col("_next_vno") - 1, F.col("_nv")))
     )
-    snapshots = spans.select(
+    return spans.select(
         "code", "period", "value",
-        F.explode(F.sequence(F.col("_vno"), F.col("_last"))).alias("_vno"))
+        F.explode(F.sequence(F.col("_vno"), F.col("_last"))).alias("_vno")), vintages
+
+
+def real_time_gdp_gap(points: DataFrame, catalog: DataFrame,
+                      lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """End-of-sample HP gap of each GDP code as each of its vintages showed it.
+
+    Only the trend's last value is needed, which is a weighted sum of the
+    vintage's values; the weights follow from its length and are joined to it.
+    """
+    snapshots, vintages = _snapshots(points, catalog)
+    vintage = Window.partitionBy("code", "_vno")
+    placed = snapshots.withColumns({
+        "n": F.count(F.lit(1)).over(vintage).cast("int"),
+        "from_end": F.row_number().over(vintage.orderBy(F.col("period").desc())) - 1})
+    # No series is longer than the span of quarters, of which there are a few hundred.
+    span = points.agg((F.year(F.max("ref_date")) - F.year(F.min("ref_date")) + 1) * 4).first()[0] or 0
+    weights = F.broadcast(end_weights(points.sparkSession, span, lam))
+    ends = placed.join(weights, ["n", "from_end"]).groupBy("code", "_vno").agg(
+        F.max("period").alias("last_quarter"), F.max_by("value", "period").alias("gdp"),
+        F.sum(F.col("weight") * F.col("value")).alias("trend"))
+    return ends.join(vintages, ["code", "_vno"]).select(
+        "code", "vintage", "last_quarter", "gdp", "trend", percent_gap("gdp", "trend").alias("gap_hp"))
+
+
+def gdp_gap_by_vintage(points: DataFrame, catalog: DataFrame,
+                       lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """HP gap of every quarter as each GDP vintage showed it, beside the newest vintage's.
+
+    The difference between both is how far the gap was revised later, by new
+    data and by the trend's end moving on.
+    """
+    snapshots, vintages = _snapshots(points, catalog)
     trend = hp_filter(snapshots, ["code", "_vno"], "period", ["value"], lam, ["trend"])
-    last = (
-        trend.withColumn("_end", F.max("period").over(Window.partitionBy("code", "_vno")))
-        .where(F.col("period") == F.col("_end"))
-    )
-    return last.join(vintages.select("code", "_vno", F.col("published_at").alias("vintage")),
-                     ["code", "_vno"]).select(
-        "code", "vintage", F.col("period").alias("last_quarter"), F.col("value").alias("gdp"),
-        "trend", percent_gap("value", "trend").alias("gap_hp"))
+    gaps = (trend.join(vintages, ["code", "_vno"]).join(gdp_codes(catalog), "code")
+            .withColumn("gap_hp", percent_gap("value", "trend")))
+    final = F.max(F.when(F.col("_vno") == F.col("_nv"), F.col("gap_hp")))
+    return gaps.select(
+        "code", "economy", "vintage", F.col("period").alias("date_quarter"), F.col("value").alias("gdp"),
+        "trend", "gap_hp", final.over(Window.partitionBy("code", "period")).alias("final_gap_hp"))
 
 
 def hamilton_forecast(current: DataFrame, catalog: DataFrame,

@@ -295,3 +295,29 @@ def test_hp_filter_series_split_across_arrow_batches(spark):
     for k, g in got.groupby("k"):
         g = g.sort_values("t")
         assert np.allclose(g["v_trend"].to_numpy(dtype=float), hp_dense(g["v"].to_numpy()))
+
+
+# Beyond 1e5 the dense solution itself is no longer right to 1e-7: rounding grows with lam.
+@pytest.mark.parametrize("lam", [0.5, 1600.0, 1e5])
+@pytest.mark.parametrize("n", [1, 2, 3, 128, 129, 700])
+def test_hp_solve_matches_dense_at_every_length(n, lam):
+    y = 100 + np.cumsum(np.random.default_rng(n).normal(size=(n, 2)), axis=0)
+    want = np.column_stack([hp_dense(y[:, j], lam) for j in range(2)])
+    assert np.allclose(hp_solve(y, lam), want, rtol=0, atol=1e-7)
+
+
+def test_vintage_panel_ends_in_the_real_time_gap_and_the_final_gap(spark):
+    folder = tables("sf0.001")
+    panel = jobs.gdp_gap_hp_vintage_panel(spark, folder).toPandas()
+    assert not panel.duplicated(["code", "vintage", "date_quarter"]).any()
+    ends = panel.sort_values("date_quarter").groupby(["code", "vintage"]).tail(1)
+    real_time = jobs.gdp_real_time_gap(spark, folder).toPandas()
+    both = ends.merge(real_time, on=["code", "vintage"])
+    assert len(both) == len(ends) == len(real_time)
+    assert (both.date_quarter == both.last_quarter).all()
+    assert np.allclose(both.gap_hp_x, both.gap_hp_y, rtol=0, atol=1e-9)
+    newest = panel[panel.vintage == panel.groupby("code").vintage.transform("max")]
+    final = jobs.gdp_gap_hp(spark, folder).toPandas()
+    both = newest.merge(final, on=["code", "date_quarter"])
+    assert len(both) == len(newest) == len(final)
+    assert np.allclose(both.gap_hp_x, both.gap_hp_y) and np.allclose(both.final_gap_hp, both.gap_hp_y)

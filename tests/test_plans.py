@@ -11,7 +11,7 @@ PYTHON_NODES = ("FlatMapGroupsInPandas", "MapInPandas", "ArrowEvalPython", "Batc
 # Jobs whose plans contain a grouped map (HP filter) or the vectorised regression solve.
 USES_PYTHON = {
     "hp_trend", "hamilton_trend", "ols_lag_fit", "gdp_gap_hp", "gdp_gap_hamilton",
-    "gdp_real_time_gap", "hamilton_gdp_forecast", "bond_daily_hp_trend", "output_gaps",
+    "gdp_gap_hp_vintage_panel", "hamilton_gdp_forecast", "bond_daily_hp_trend", "output_gaps",
     "gap_agreement", "gap_persistence_fit", "rate_gap_panel", "neutral_survey",
     "neutral_high_frequency", "neutral_low_frequency", "neutral_long_bond",
     "gap_implied_rate_grid", "neutral_rate_changes", "neutral_rate_range", "neutral_rate_latest",
