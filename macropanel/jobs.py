@@ -9,11 +9,14 @@ beside the earlier ones and return the new rows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.hp import hp_filter
-from macropanel.plans import bonds, gaps, neutral, series, survey
+from macropanel.plans import bonds, gaps, neutral, series, survey, vintages
 from macropanel.session import new_run_folder, shared_folder
 from macropanel.sources.sinks import write_new_table, write_run
 from macropanel.sources.tables import Tables
@@ -258,13 +261,15 @@ def gap_revision_by_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.revisions_by_report(_official(spark, tables_dir))
 
 
+def _gap_table(official: DataFrame, points: DataFrame, catalog: DataFrame) -> DataFrame:
+    current = series.current_points(points, catalog)
+    return gaps.output_gaps(official, series.gdp_codes(catalog), series.gdp_gap_hp(current, catalog),
+                            series.gdp_gap_hamilton(current, catalog))
+
+
 def output_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    current = _current_series(spark, tables_dir)
-    return gaps.output_gaps(
-        gaps.official_gaps(t.gap_sheet_cells), series.gdp_codes(t.series_catalog),
-        series.gdp_gap_hp(current, t.series_catalog),
-        series.gdp_gap_hamilton(current, t.series_catalog))
+    return _gap_table(gaps.official_gaps(t.gap_sheet_cells), t.series_points, t.series_catalog)
 
 
 def gap_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,11 +329,12 @@ def neutral_estimates(spark: SparkSession, survey_rows: DataFrame, points: DataF
     it, and a lost executor does not send the job back to the raw scans.
     """
     expected = survey.expected_real_rate(survey_rows)
-    current = series.current_points(points, catalog)
-    gap_table = gaps.output_gaps(
-        gaps.official_gaps(cells), series.gdp_codes(catalog),
-        series.gdp_gap_hp(current, catalog), series.gdp_gap_hamilton(current, catalog))
+    gap_table = _gap_table(gaps.official_gaps(cells), points, catalog)
     yields = bonds.proxy_yields(quotes)
+    return _estimates(spark, expected, gap_table, yields)
+
+
+def _estimates(spark: SparkSession, expected: DataFrame, gap_table: DataFrame, yields: DataFrame) -> DataFrame:
     shared_folder(spark)  # sets a local session's checkpoint folder; fails on a cluster without one
     expected, gap_table, yields = expected.checkpoint(), gap_table.checkpoint(), yields.checkpoint()
     panel = neutral.rate_gap_panel(expected, gap_table)
@@ -405,6 +411,25 @@ def refresh_neutral_table(spark: SparkSession, tables_dir: str, root: str,
             .select(*neutral.REPORT_COLUMNS))
 
 
+def neutral_rate_vintages(spark: SparkSession, tables_dir: str,
+                          known_before: Sequence[dt.date] = vintages.QUARTER_STARTS) -> DataFrame:
+    """All five estimates as they would have been published at past quarter starts.
+
+    Each date sees only survey rows ingested, series points published and
+    bonds quoted before it; every trend, regression and premium is fitted
+    anew. All dates are worked out in one plan.
+    """
+    t = Tables(spark, tables_dir)
+    results = _estimates(
+        spark,
+        survey.expected_real_rate(vintages.known_forecasts(t.survey_forecasts, known_before)),
+        _gap_table(vintages.official_gaps_at_every(gaps.official_gaps(t.gap_sheet_cells), known_before),
+                   vintages.known_points(t.series_points, t.series_catalog, known_before),
+                   vintages.catalog_at_every(t.series_catalog, known_before)),
+        vintages.known_yields(bonds.proxy_yields(t.bond_quotes), known_before))
+    return vintages.by_vintage(results, known_before)
+
+
 def neutral_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neutral.changes(neutral_results(spark, tables_dir))
 

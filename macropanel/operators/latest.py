@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,23 @@ def latest_value(df: DataFrame, key: Sequence[str], time_col: str, value_col: st
         F.max(time_col).alias(time_col),
         F.max_by("_v", time_col).alias(out_col),
     )
+
+
+def current_at(df: DataFrame, key: Sequence[str], time: Column, cuts: Sequence[int]) -> DataFrame:
+    """The rows that were current at each of several times, with the time's place in ``cuts`` as ``cut``.
+
+    ``cuts`` rises; ``time`` and ``cuts`` are numbers of one unit. Current at a cut are the distinct
+    rows with the greatest time before it, per key. A row is repeated only for the
+    cuts at which no later revision had come yet.
+    """
+    reached = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= time))
+    seen = (df.distinct().withColumns({"_time": time, "_from": reached})
+            .where(F.col("_from") < len(cuts)))
+    newest = F.max("_time").over(Window.partitionBy(*key, "_from"))
+    later = Window.partitionBy(*key).orderBy("_from").rangeBetween(1, Window.unboundedFollowing)
+    return (
+        seen.withColumn("_newest", newest).where(F.col("_time") == F.col("_newest"))
+        .withColumn("_until", F.coalesce(F.min("_from").over(later), F.lit(len(cuts))) - 1)
+        .withColumn("cut", F.explode(F.sequence("_from", "_until")))
+        .drop("_time", "_from", "_newest", "_until")
+    )
