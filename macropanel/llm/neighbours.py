@@ -133,33 +133,41 @@ def lists_to_probe(vectors: DataFrame, index: VectorIndex, queries: DataFrame, k
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1
 
 
-def scan_block(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
+def scan_block(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, bars: np.ndarray, ids: np.ndarray,
                vectors: np.ndarray, k: int, z: float = 3.5) -> pd.DataFrame:
-    """Each query's k nearest among one block of a list.
+    """Each query's k nearest among one block of a list, as far as they reach its bar.
 
-    The first candidates give the distance to beat. A share d / D of the columns shows a share
-    d / D of a squared distance, give or take ``z`` standard deviations; candidates whose
-    partial distance lies above that are abandoned.
+    The bar is the score of the k-th best found in nearer lists; without one, the first candidates
+    give the distance to beat. A share d / D of the columns shows a share d / D of a squared
+    distance, give or take ``z`` standard deviations; candidates whose partial distance lies above
+    that are abandoned.
     """
     q, c = index.turned(queries, query=True), index.turned(vectors)
     width = c.shape[1]
-    first = ((q[:, None, :] - c[None, :4 * k, :]) ** 2).sum(axis=2)
-    first[query_ids[:, None] == ids[None, :4 * k]] = np.inf
-    reach = np.sort(first, axis=1)[:, k - 1] if first.shape[1] >= k else np.full(len(q), np.inf)
-    at, to, partial = None, None, None
+    lengths, sizes = (q * q).sum(axis=1), (c * c).sum(axis=1)
+    reach = lengths + index.length ** 2 - 2 * bars
+    new = np.flatnonzero(~np.isfinite(bars))
+    if len(new) and len(ids) >= k:
+        first = lengths[new, None] + sizes[:4 * k] - 2 * q[new] @ c[:4 * k].T
+        first[query_ids[new, None] == ids[None, :4 * k]] = np.inf
+        reach[new] = np.sort(first, axis=1)[:, k - 1]
+    at = to = partial = None
     for start in range(0, width, COLUMNS):
         end = min(start + COLUMNS, width)
         x, y = q[:, start:end], c[:, start:end]
+        spread = z * np.sqrt(2 / end * (1 - end / width))
+        limit = reach * end / width * (1 + spread) + 1e-9 * index.length ** 2
         if at is None:
             square = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1)[None] - 2 * x @ y.T
-            at, to = np.nonzero(query_ids[:, None] != ids[None])
+            at, to = np.nonzero((square <= limit[:, None]) & (query_ids[:, None] != ids[None]))
             partial = square[at, to]
         else:
             partial = partial + ((x[at] - y[to]) ** 2).sum(axis=1)
-        spread = z * np.sqrt(2 / end * (1 - end / width))
-        stay = partial <= reach[at] * end / width * (1 + spread) + 1e-9 * index.length ** 2
-        at, to, partial = at[stay], to[stay], partial[stay]
+            stay = partial <= limit[at]
+            at, to, partial = at[stay], to[stay], partial[stay]
     score = ordered_dot(queries[at], vectors[to])
+    good = score >= bars[at]
+    at, to, score = at[good], to[good], score[good]
     order = np.lexsort([ids[to], -score, at])
     at, to, score = at[order], to[order], score[order]
     rank = np.arange(len(at)) - np.searchsorted(at, at)
@@ -172,10 +180,13 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     All other rows are candidates, nearest first, ties to the smaller vec_id; a query with fewer
     candidates gets all that its lists hold. ``vectors`` has vec_id and embedding; rows that
-    ``usable_vectors`` leaves out take no part. Repeated ids are never each other's neighbours.
+    ``usable_vectors`` leaves out take no part. Of rows with one id the one with the smallest vector counts.
+
+    Lists are searched in rounds, the nearest first and each round as many as all before. A
+    query takes the score of its k-th best along, so that farther lists return only what beats it.
     """
     schema = "query_id long, rank int, vec_id long, score double"
-    vectors = materialize(usable_vectors(vectors), "vectors")
+    vectors = materialize(usable_vectors(vectors).groupBy("vec_id").agg(F.min("vec").alias("vec")), "vectors")
     index = fit_index(vectors)
     if index is None:
         return vectors.sparkSession.createDataFrame([], schema)
@@ -191,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
         return run
 
     schema_dealt = "vec_id long, vec array<double>, lists array<int>"
-    dealt = [materialize(rows.mapInPandas(deal(query), schema_dealt).withColumn("list", F.explode("lists")).drop("lists"), "dealt")
+    dealt = [materialize(rows.mapInPandas(deal(query), schema_dealt)
+                         .select("vec_id", "vec", F.posexplode("lists").alias("place", "list")), "dealt")
              for query, rows in ((False, vectors), (True, queries))]
     # At most max_lists rows: how many blocks each list's candidates and queries are split into.
     blocks = [rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
@@ -199,9 +211,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     blocks = F.broadcast(materialize(blocks[0].join(blocks[1], "list"), "blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
-    candidates = dealt[0].join(blocks, "list").withColumn("own", own("own_blocks")).withColumn("asked", every("query_blocks"))
-    asking = dealt[1].join(blocks, "list").withColumn("own", every("own_blocks")).withColumn("asked", own("query_blocks"))
     keys = ["list", "own", "asked"]
+    candidates = (dealt[0].join(blocks, "list").withColumn("own", own("own_blocks")).withColumn("asked", every("query_blocks"))
+                  .select(*keys, "vec_id", "vec"))
+    asking = (dealt[1].join(blocks, "list").withColumn("own", every("own_blocks")).withColumn("asked", own("query_blocks"))
+              .select(*keys, "place", "vec_id", "vec"))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
@@ -209,10 +223,19 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
         vectors, ids, found = np.stack(held["vec"]), held["vec_id"].to_numpy(), []
         for start in range(0, len(asking), 256):
             part = asking.iloc[start:start + 256]
-            found.append(scan_block(index, part["vec_id"].to_numpy(), np.stack(part["vec"]), ids, vectors, k))
+            found.append(scan_block(index, part["vec_id"].to_numpy(), np.stack(part["vec"]), part["bar"].to_numpy(float),
+                                    ids, vectors, k))
         return pd.concat(found)
 
-    found = (asking.select(*keys, "vec_id", "vec").groupBy(*keys)
-             .cogroup(candidates.select(*keys, "vec_id", "vec").groupBy(*keys))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    best = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    searched = 0
+    while searched < probes:
+        until = max(1, 2 * searched)
+        bars = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar"))
+        now = (asking.where(F.col("place").between(searched, until - 1)).join(bars, "vec_id", "left")
+               .withColumn("bar", F.coalesce("bar", F.lit(float("-inf")))))
+        found = now.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
+            compare, "query_id long, vec_id long, score double")
+        best = materialize(_best(best.drop("rank").unionByName(found), k), "best")
+        searched = until
+    return best.select("query_id", "rank", "vec_id", "score")
