@@ -116,7 +116,8 @@ def near_pairs(asked: np.ndarray, stored: np.ndarray, leaf_size: int = 96) -> tu
             own = rows[start:start + (1 << 14)]
             near = places[own]
             distance = (near ** 2).sum(axis=1)[:, None] + squares[members] - 2 * near @ points[members].T
-            q, p = np.nonzero(distance == (1 if longer else 2))  # counts that differ by one step, or one each way
+            # One step, or one each way; none if both letters share an axis. The letters' order decides.
+            q, p = np.nonzero(distance <= (1 if longer else 2))
             q, p = own[q], members[p]
             a, b = (asked[q], stored[p]) if longer >= 0 else (stored[p], asked[q])
             right = one_edit_apart(a, b)

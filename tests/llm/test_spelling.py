@@ -32,14 +32,15 @@ def expected(words: list[str | None], min_length: int, min_count: int, ratio: in
 
 def varied_words(seed: int) -> list[str | None]:
     random = np.random.default_rng(seed)
-    letters = list("abcéß一")
+    letters = list("abcéß一üö")  # the last two count on one axis
     base = ["".join(random.choice(letters, random.integers(3, 7))) for _ in range(120)]
     rows: list[str | None] = [None, "", "ab"]
     for i, word in enumerate(base):
         rows += [word] * int(10 ** random.uniform(0, 2.3))
         for _ in range(3):
             at = int(random.integers(len(word)))
-            changed = [word[:at] + word[at + 1:], word[:at] + "b" + word[at:], word[:at] + "a" + word[at + 1:]][i % 3]
+            changed = [word[:at] + word[at + 1:], word[:at] + "b" + word[at:], word[:at] + "a" + word[at + 1:],
+                       word.replace("ü", "ö", 1)][i % 4]
             rows += [changed] * int(random.integers(1, 5))
     return rows
 
