@@ -1,4 +1,8 @@
-"""A training corpus from raw documents, in five stages that are each written and read again."""
+"""A training corpus from raw documents, in five stages that are each written and read again.
+
+Null texts count as empty ones, and repeated rows as copies, of which near-copy removal leaves one.
+Empty tables stay empty. Further columns of the documents pass through up to the last stage.
+"""
 
 from __future__ import annotations
 
@@ -11,26 +15,36 @@ from macropanel.llm import bpe, line_dedup, mixing, queries, simhash, toxicity
 from macropanel.llm.shared import materialize
 
 
+def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` leaves of ``docs``, with their own columns.
+
+    It sees id, text and source under their names and all other columns under private ones, so
+    none can be taken for a column that it adds.
+    """
+    private = {c: f"_own{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+    left = operator(docs.withColumnsRenamed(private))
+    return left.select(*[F.col(private.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from the folder's labels, does not reject."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(*docs.columns)
+    return _apply(docs, lambda d: toxicity.score_toxicity(d, model).where("score < 0.7"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that fill their source's pages; n_chars follows the text."""
-    cleaned = line_dedup.drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    return _apply(docs, line_dedup.drop_boilerplate).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return simhash.drop_near_copies(docs).select(*docs.columns)
+    return _apply(docs, simhash.drop_near_copies)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.emit_copies(mixing.mix_sources(docs)).select(*docs.columns)
+    return _apply(docs, lambda d: mixing.emit_copies(mixing.mix_sources(d)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
