@@ -1,51 +1,54 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A text is read as lower-cased words and an end. Common words are symbols of their own. Others are
-common words with punctuation, or are spelled byte by byte, so every text can be scored. Symbols are
-written in bits by two Huffman codes, one for words and one for letters.
-For each bit several predictors tell how often it was 1 in training: after any context, near the same
-common word (which tells language and topic), and after the same word or letters. Their log odds are
-added with weights gated by how sure the last predictor is, and the weights keep adapting while a
-text is read. The bits' log probabilities sum to the text's.
+A text is read as lower-cased words and an end. A word is one piece, or two where punctuation ends
+it. Common pieces are symbols of their own; all others share one symbol, behind which a known piece has
+its own probability from the corpus counts, and an unknown one is spelled letter by letter. So every text
+can be scored, and every word that the corpus holds counts, however large the corpus is.
+Symbols are written in bits by a Huffman code. For each bit several predictors tell how often it was 1 in
+training: after any context, near the same common word (which tells language and topic), and after the
+same word. Their log odds are added with weights gated by how sure the last predictor is. The weights
+start from learned ones and follow each text from its first to its last word.
 """
 
 from __future__ import annotations
 
 import heapq
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.shared import materialize
 
-#: Symbols: 0 to 255 are letters, of which a space ends a word. SPELLED comes before a word's letters,
-#: JOINED before a common word and the punctuation behind it. END ends a text; common words follow by rank.
-SPELLED, JOINED, END = 256, 257, 258
-
-_PUNCTUATION = string.punctuation.encode()
-
-#: Predictors: one without context, two with hashed contexts.
-PREDICTORS = 3
+#: Symbols: END ends a text, RARE stands for all pieces that are no symbols; common pieces follow by rank.
+END, RARE = 0, 1
 
 #: Weight sets, by how sure the last predictor is.
 GATES = 8
 
-#: Symbols after which the weights start again from the learned ones.
-STRETCH = 512
+#: Symbols of a text that are scored with the same weights; the weights move after each such step.
+STEP = 64
+
+#: Occurrences that make a piece a symbol, if their number allows it.
+LEAST = 4
+
+#: One in so many texts fits the first weights instead of filling the tables.
+FITTING = 64
 
-_PART = 1 << 14  # symbols whose bits are worked out together; their arrays fit a processor's cache
-_GROUP = 1 << 20  # bytes of text that are cut into words together
+_PUNCTUATION = string.punctuation
+_TAIL = b"\t"          # before punctuation that ends a word; no word holds white space
+_LETTERS_BACK = (2, 3, 5)  # letters that a spelled letter's contexts reach back
+_PART = 1 << 14        # symbols whose bits are counted together; their arrays fit a processor's cache
+_GROUP = 1 << 20       # bytes of text that are cut into words together
 _SCALE = np.float32(0.1)  # tables hold tenths of a log odd
-_GATE_OF = np.ceil(np.log2(1 + np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(float)))).clip(0, GATES - 1).astype(np.uint8)
+_GATE_OF = np.ceil(np.log2(1 + np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(float)))).clip(0, GATES - 1).astype(np.int32)
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -61,21 +64,18 @@ class Code:
 
 @dataclass(frozen=True)
 class MixingModel:
-    vocabulary: dict[bytes, int]  # the empty word stands for a text's end
     code: Code
     tables: np.ndarray   # int8: hashed predictor, slot
-    weights: np.ndarray  # predictor, gate
+    weights: np.ndarray  # predictor (the one without context first), gate
 
 
 @dataclass(frozen=True)
 class Reading:
     """Some texts as symbols, with the contexts in which each symbol stands."""
 
-    ids: np.ndarray        # of every word and end; -1: spelled
-    text_ids: np.ndarray   # where each text starts in ids
     symbols: np.ndarray
     contexts: list[np.ndarray]
-    texts: np.ndarray      # where each text starts in symbols
+    texts: np.ndarray  # where each text starts; none is empty
 
 
 def _tenths(odds: np.ndarray) -> np.ndarray:
@@ -103,19 +103,10 @@ def huffman_code(counts: np.ndarray) -> Code:
                 np.stack(rows, axis=1)[inner].astype(np.uint32), _tenths(odds))
 
 
-def symbol_code(counts: np.ndarray) -> Code:
-    """Codes of the letters and of all other symbols, side by side: no word can follow inside a word."""
-    letters, words = huffman_code(counts[:SPELLED]), huffman_code(counts[SPELLED:])
-    return Code(np.r_[letters.size, words.size], np.r_[letters.first, words.first + np.int32(len(letters.steps))],
-                np.r_[letters.steps, words.steps + np.uint32(2 * len(letters.odds))], np.r_[letters.odds, words.odds])
-
-
-def spell(vocabulary: dict[bytes, int], words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-    """For words that are no symbols: the common word that each starts with (-1: none), and the letters left."""
-    stems = [w.rstrip(_PUNCTUATION) for w in words]
-    ids = np.fromiter(map(vocabulary.get, stems, repeat(-1)), dtype=np.int64, count=len(words))
-    ids[ids == END] = -1
-    return ids, [w if i < 0 else w[len(stem):] for w, stem, i in zip(words, stems, ids.tolist())]
+def cut_word(word: bytes) -> tuple[bytes, bytes]:
+    """A word's pieces: what stands before the punctuation that ends it, and that punctuation (or nothing)."""
+    stem = word.rstrip(_PUNCTUATION.encode())
+    return (stem, _TAIL + word[len(stem):]) if stem and len(stem) < len(word) else (word, b"")
 
 
 def grouped(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
@@ -131,76 +122,87 @@ def grouped(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-def read_words(vocabulary: dict[bytes, int], texts: list[list[bytes]]) -> Reading:
-    """Symbols and contexts of some texts. No context reaches into another text."""
-    flat = [w for words in texts for w in (*words, b"")]
-    ids = np.fromiter(map(vocabulary.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
-    size = np.array([len(words) + 1 for words in texts])
-    text_ids = np.cumsum(size) - size
-    # The commonest of the eight words before: later texts sort first, so that the own text's words win.
-    text = np.repeat(np.arange(len(texts)), size)
-    rank = np.where(ids < 0, 1 << 30, ids) - (text << 32)
-    common = np.r_[1 << 31, rank[:-1]]
-    common[text_ids] = (1 << 31) - (text[text_ids] << 32)
-    for back in (1, 2, 4):
-        common[back:] = np.minimum(common[back:], common[:-back])
-    before = np.r_[END, ids[:-1]]
-    contexts = [(common + (text << 32)).astype(np.uint32) * _MIX, (before + 2).astype(np.uint32) * _MIX + np.uint32(1)]
-
-    is_rare = ids < 0
-    stems, rest = spell(vocabulary, [flat[i] for i in np.flatnonzero(is_rare)])
-    length = np.ones(len(ids), dtype=np.int64)
-    length[is_rare] = np.fromiter(map(len, rest), dtype=np.int64, count=len(rest)) + 2 + (stems >= 0)
-    start = np.cumsum(length) - length
-    symbols = np.full(int(length.sum()), -1, dtype=np.int64)
-    symbols[start] = np.where(is_rare, SPELLED, ids)
-    contexts = [np.repeat(c, length) for c in contexts]
-    if rest:
-        joined = start[is_rare][stems >= 0]
-        symbols[joined], symbols[joined + 1] = JOINED, stems[stems >= 0]
-        spelled = symbols < 0
-        letters = np.frombuffer(b" ".join([*rest, b""]), dtype=np.uint8)
-        symbols[spelled] = letters
-        earlier, hashed, inside = letters, np.zeros(len(letters), dtype=np.uint32), None
-        for back in range(1, 6):
-            moved = np.r_[np.uint8(32), earlier[:-1]]
-            earlier = moved if back == 1 else np.where(earlier == 32, np.uint8(32), moved)
-            inside = earlier != 32 if inside is None else inside
-            hashed = (hashed + earlier + np.uint32(back)) * _MIX
-            if back in (3, 5):
-                own = contexts[back // 5]
-                own[spelled] = np.where(inside, hashed, own[spelled])
-    return Reading(ids, text_ids, symbols, contexts, start[text_ids])
-
-
-def read_letters(words: list[bytes]) -> Reading:
-    """The letters of ``words`` as if none was a symbol, without what stands between them."""
-    reading = read_words({b"": END}, [words])
-    spelled = reading.symbols < SPELLED
-    return replace(reading, symbols=reading.symbols[spelled], contexts=[c[spelled] for c in reading.contexts],
-                   texts=np.zeros(1, dtype=np.int64))
-
-
-def _parts(reading: Reading) -> Iterator[tuple[slice, np.ndarray]]:
-    """Slices of a reading's symbols that are worked out together, and where stretches start in each."""
-    n = len(reading.symbols)
-    own = np.arange(n) - np.repeat(reading.texts, np.diff(np.r_[reading.texts, n]))
-    starts = np.flatnonzero(own % STRETCH == 0)
-    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, _PART))])
-    for low, high in zip(cuts, np.r_[cuts[1:], n]):
-        yield slice(low, high), starts[np.searchsorted(starts, low):np.searchsorted(starts, high)] - low
-
-
-def _bits(code: Code, slot_bits: int, reading: Reading, part: slice):
+class Vocabulary:
+    """Common pieces as symbols, and the pieces of common words, so that few words are cut one by one."""
+
+    def __init__(self, pieces: list[bytes], words: list[bytes]) -> None:
+        self.symbol = {b"": -1} | {piece: RARE + 1 + rank for rank, piece in enumerate(pieces)}
+        self.word = {word: 1 + rank for rank, word in enumerate(words)}  # 0: a text's end
+        self.cut = np.array([(END, -1), *map(self._symbols, words)], dtype=np.int64).reshape(-1, 2)
+
+        self.uncommon = set(np.flatnonzero((self.cut == RARE).any(axis=1)).tolist())
+
+    def _symbols(self, word: bytes) -> tuple[int, int]:
+        stem, tail = cut_word(word)
+        return self.symbol.get(stem, RARE), self.symbol.get(tail, RARE)
+
+    def rest(self, words: list[bytes]) -> list[bytes]:
+        """The words that are not common, and behind a space each piece that is no symbol."""
+        found = []
+        for word in words:
+            if (known := self.word.get(word)) is None:
+                found.append(word)
+            if known is None or known in self.uncommon:
+                found += [b" " + piece for piece in cut_word(word) if piece not in self.symbol]
+        return found
+
+    def read(self, texts: list[list[bytes]]) -> tuple[Reading, np.ndarray, np.ndarray]:
+        """The texts' reading; each word's id (-1: not common) with an end after each text; where texts start there."""
+        size = np.array([len(words) + 1 for words in texts])
+        first = np.cumsum(size) - size
+        ids = np.zeros(int(size.sum()), dtype=np.int64)
+        is_word = np.ones(len(ids), dtype=bool)
+        is_word[first + size - 1] = False
+        flat = [word for words in texts for word in words]
+        ids[is_word] = np.fromiter(map(self.word.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
+        stem, tail = self.cut[ids].T.copy()
+        is_other = ids[is_word] < 0
+        if is_other.any():
+            other = np.flatnonzero(is_word)[is_other]
+            stem[other], tail[other] = np.array([self._symbols(flat[i]) for i in np.flatnonzero(is_other)]).T
+
+        # The commonest of the eight words before: later texts sort first, so that the own text's words win.
+        text = np.repeat(np.arange(len(texts)), size)
+        rank = np.where(stem == RARE, 1 << 30, stem) - (text << 32)
+        common = np.r_[0, rank[:-1]]
+        common[first] = (1 << 31) - (text[first] << 32)
+        for back in (1, 2, 4):
+            common[back:] = np.minimum(common[back:], common[:-back])
+        common = (common + (text << 32)).astype(np.uint32) * _MIX
+        has_tail = tail >= 0
+        before = np.r_[END, stem[:-1] * 2 + has_tail[:-1]]
+        before[first] = END
+        length = 1 + has_tail
+        start = np.cumsum(length) - length
+        symbols = np.repeat(stem, length)
+        symbols[start[has_tail] + 1] = tail[has_tail]
+        own = np.repeat(before, length)
+        own[start[has_tail] + 1] = stem[has_tail] * 2
+        return Reading(symbols, [np.repeat(common, length), own.astype(np.uint32) * _MIX + np.uint32(1)], start[first]), ids, first
+
+
+def read_letters(pieces: list[bytes]) -> Reading:
+    """The letters of each piece and its end, a line break, after the letters before them in the same piece."""
+    letters = np.frombuffer(b"\n".join([*pieces, b""]), dtype=np.uint8)
+    size = np.array([len(piece) + 1 for piece in pieces])
+    first = np.cumsum(size) - size
+    own, hashed, contexts = np.arange(len(letters)) - np.repeat(first, size), np.zeros(len(letters), dtype=np.uint32), []
+    for back in range(1, max(_LETTERS_BACK) + 1):
+        hashed = (hashed + np.where(own >= back, np.roll(letters, back), 10) + np.uint32(back)) * _MIX
+        if back in _LETTERS_BACK:
+            contexts.append(hashed)
+    return Reading(letters.astype(np.int64), contexts, first)
+
+
+def _bits(code: Code, slot_bits: int, symbols: np.ndarray, contexts: list[np.ndarray]):
     """For every bit of some symbols: turn, node, slots in the tables; and each symbol's size and first bit."""
-    symbols = reading.symbols[part]
     size = code.size[symbols]
     before = np.cumsum(size) - size
     step = code.steps[np.arange(size.sum()) + np.repeat(code.first[symbols] - before, size)]
     node, slots = step >> np.uint32(1), []
     mixed = node * np.uint32(0x85EBCA6B)
-    for context in reading.contexts:
-        slot = np.repeat(context[part] ^ context[part] >> np.uint32(15), size)
+    for context in contexts:
+        slot = np.repeat(context ^ context >> np.uint32(15), size)
         slot ^= mixed
         slot *= np.uint32(0xC2B2AE35)
         slot >>= np.uint32(32 - slot_bits)
@@ -208,19 +210,20 @@ def _bits(code: Code, slot_bits: int, reading: Reading, part: slice):
     return (step & np.uint32(1)).astype(np.uint8), node, slots, size, before
 
 
-def _counted(vocabulary: dict[bytes, int], code: Code, slot_bits: int):
+Reader = Callable[[list[bytes]], Iterator[Reading]]
+
+
+def _counted(read: Reader, code: Code, slot_bits: int, predictors: int):
     """Each task's counts of both turns per slot, in compressed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((PREDICTORS - 1, 2 << slot_bits), dtype=np.int32)
+        counts = np.zeros((predictors, 2 << slot_bits), dtype=np.int32)
         one = np.int32(1)  # of the tables' own type: others are added 20 times slower
         for batch in batches:
-            is_text = batch.column(1)
-            words = batch.column(0).filter(pc.invert(is_text)).to_pylist()
-            readings = (read_words(vocabulary, texts) for texts in grouped(batch.column(0).filter(is_text).to_pylist()))
-            for reading in chain([read_letters(words)] if words else [], readings):
-                for part, _ in _parts(reading):
-                    turn, _, slots, _, _ = _bits(code, slot_bits, reading, part)
+            for reading in read(batch.column(0).to_pylist()):
+                for low in range(0, len(reading.symbols), _PART):
+                    part = slice(low, low + _PART)
+                    turn, _, slots, _, _ = _bits(code, slot_bits, reading.symbols[part], [c[part] for c in reading.contexts])
                     for table, slot in zip(counts, slots):
                         np.add.at(table, (slot << np.uint32(1) | turn).astype(np.intp), one)
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -250,16 +253,14 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield row()
 
 
-def count_contexts(texts: DataFrame, words: DataFrame, vocabulary: dict[bytes, int], code: Code, slot_bits: int) -> np.ndarray:
+def count_contexts(texts: DataFrame, read: Reader, code: Code, slot_bits: int, predictors: int) -> np.ndarray:
     """Log odds of a turn to 1 for every slot of every hashed predictor, from all ``texts`` (data).
 
-    The letters of each of ``words`` (word), the common ones, count once more: they tell how words are spelled.
     Tasks send fixed-size counts. These are added in two steps, so that no task reads one
     block from all others.
     """
     keys = "predictor int, block int, counts binary"
-    read = texts.select("data", F.lit(True).alias("is_text")).union(words.select("word", F.lit(False)).coalesce(1))
-    sums = (read.mapInArrow(_counted(vocabulary, code, slot_bits), keys)
+    sums = (texts.select("data").mapInArrow(_counted(read, code, slot_bits, predictors), keys)
             .withColumn("share", F.spark_partition_id() % 32))
     for by in (["predictor", "block", "share"], ["predictor", "block"]):
         sums = sums.repartition(*by).sortWithinPartitions(*by).select("predictor", "block", "counts")
@@ -274,30 +275,26 @@ def count_contexts(texts: DataFrame, words: DataFrame, vocabulary: dict[bytes, i
                 packed.append(_tenths(np.log(n[:, 1] / n[:, 0])).tobytes())
             yield batch.assign(counts=packed)
 
-    tables = np.zeros((PREDICTORS - 1, 1 << slot_bits), dtype=np.int8)
+    tables = np.zeros((predictors, 1 << slot_bits), dtype=np.int8)
     for row in sums.select("predictor", "block", "counts").mapInPandas(odds, keys).toLocalIterator():
         part = np.frombuffer(row["counts"], dtype=np.int8)
         tables[row["predictor"], row["block"] * len(part):(row["block"] + 1) * len(part)] = part
     return tables
 
 
-def _odds(code: Code, tables: np.ndarray, node: np.ndarray, slots: list[np.ndarray]) -> list[np.ndarray]:
-    return [code.odds[node], *[table[slot] for table, slot in zip(tables, slots)]]
-
-
-def fit_weights(texts: DataFrame, vocabulary: dict[bytes, int], code: Code, tables: np.ndarray) -> np.ndarray:
-    """Weights of the predictors for each gate: every task fits its texts, bits decide what each fit counts."""
-    start = np.full((PREDICTORS, GATES), 0.4)
+def fit_weights(texts: DataFrame, read: Reader, code: Code, tables: np.ndarray) -> np.ndarray:
+    """First weights of the predictors for each gate: the mean of fits to parts of the texts, by their bits."""
+    start = np.full((len(tables) + 1, GATES), 0.4)
     slot_bits = tables.shape[1].bit_length() - 1
 
-    def fitted(reading: Reading, part: slice) -> tuple[int, list[float]]:
-        turn, node, slots, _, _ = _bits(code, slot_bits, reading, part)
-        x = np.stack(_odds(code, tables, node, slots), axis=1)
+    def fitted(symbols: np.ndarray, contexts: list[np.ndarray]) -> tuple[int, list[float]]:
+        turn, node, slots, _, _ = _bits(code, slot_bits, symbols, contexts)
+        x = np.stack([code.odds[node], *[table[slot] for table, slot in zip(tables, slots)]], axis=1)
         gate, found = _GATE_OF[x[:, -1].view(np.uint8)], start.copy()
         x = x * _SCALE
         for g in range(GATES):
             xg, yg = x[gate == g], turn[gate == g]
-            for _ in range(8):
+            for _ in range(6):
                 p = 1 / (1 + np.exp(-(xg @ found[:, g])))
                 slope = xg.T @ (yg - p) - 10 * (found[:, g] - start[:, g])
                 found[:, g] += np.linalg.solve((xg * (p * (1 - p))[:, None]).T @ xg + 10 * np.eye(len(start)), slope)
@@ -305,41 +302,54 @@ def fit_weights(texts: DataFrame, vocabulary: dict[bytes, int], code: Code, tabl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in grouped(batch.column(0).to_pylist()):
-                reading = read_words(vocabulary, words)
-                fits = [fitted(reading, part) for part, _ in _parts(reading)]
+            for r in read(batch.column(0).to_pylist()):
+                parts = [slice(low, low + _PART) for low in range(0, len(r.symbols), _PART)]
+                fits = [fitted(r.symbols[part], [c[part] for c in r.contexts]) for part in parts]
                 yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in fits]), pa.array([w for _, w in fits])],
                                                  ["bits", "weights"])
 
-    fits = texts.select("data").mapInArrow(run, "bits long, weights array<double>").toPandas()
-    if fits.empty:
-        return start
-    return np.average(np.stack(fits["weights"]), axis=0, weights=fits["bits"]).reshape(start.shape)
+    fits = texts.select("data").mapInArrow(run, "bits long, weights array<double>")
+    means = (fits.select("bits", F.posexplode("weights").alias("place", "weight"))
+             .groupBy("place").agg((F.sum(F.col("weight") * F.col("bits")) / F.sum("bits")).alias("weight")))
+    for row in means.collect():
+        start.flat[row["place"]] = row["weight"]
+    return start
 
 
-def log10_probabilities(model: MixingModel, reading: Reading, rate: float = 0.0006) -> np.ndarray:
-    """Log10 probability of each text, its end included.
+def log10_probabilities(model: MixingModel, reading: Reading, rate: float = 0.02) -> np.ndarray:
+    """Log10 probability of each text.
 
-    While a text is read, the weights move by the errors that the learned ones have made at earlier
-    symbols of the same stretch. So all bits are worked out side by side, and none sees a later one.
+    All texts are read side by side, STEP symbols at a time. Each has weights of its own, which
+    move by the errors that they have just made and so never see a later symbol.
     """
-    lost = np.zeros(len(reading.symbols))
-    weights = (model.weights[:, _GATE_OF] * _SCALE).astype(np.float32)  # by the last predictor's odds
-    slot_bits = model.tables.shape[1].bit_length() - 1
-    for part, stretches in _parts(reading):
-        turn, node, slots, size, start = _bits(model.code, slot_bits, reading, part)
-        x = _odds(model.code, model.tables, node, slots)
-        last, sign = x[-1].view(np.uint8).astype(np.intp), turn.astype(np.float32) * 2 - 1
+    n, slot_bits = len(reading.texts), model.tables.shape[1].bit_length() - 1
+    size = np.diff(np.r_[reading.texts, len(reading.symbols)])
+    text = np.repeat(np.arange(n), size)
+    step = (np.arange(len(text)) - np.repeat(reading.texts, size)) // STEP
+    order = np.argsort(step, kind="stable")
+    cuts = np.r_[0, np.cumsum(np.bincount(step))]
+    weights = [np.tile(w, n).astype(np.float32) * _SCALE for w in model.weights]
+    total = np.zeros(n)
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        part = order[low:high]
+        turn, node, slots, bits, start = _bits(model.code, slot_bits, reading.symbols[part], [c[part] for c in reading.contexts])
+        x = [model.code.odds[node], *[table[slot] for table, slot in zip(model.tables, slots)]]
+        own, lane = np.unique(text[part], return_inverse=True)
+        # Where each bit's weight stands: by its text and by how sure the last predictor is.
+        place = np.repeat(lane.astype(np.int32) * GATES, bits) + _GATE_OF[x[-1].view(np.uint8)]
+        rows = (own[:, None] * GATES + np.arange(GATES)).ravel()
+        held = [w[rows] for w in weights]
         x = [t.astype(np.float32) for t in x]
-        z = sum(w[last] * t for w, t in zip(weights, x))
-        error = sign / (1 + np.exp(np.clip(sign * z, -30, 30)))  # what was missing to certainty
-        stretch = np.repeat(stretches, np.diff(np.r_[stretches, len(start)]))
-        for t in x:
-            so_far = np.cumsum(np.r_[0, np.add.reduceat(error * t, start).astype(np.float64)])
-            move = (so_far[:-1] - so_far[stretch]) * rate * float(_SCALE) ** 2
-            z += np.repeat(move.astype(np.float32), size) * t
-        lost[part] = np.add.reduceat(np.log(1 + np.exp(np.clip(-sign * z, -30, 30))), start)
-    return -np.add.reduceat(lost, reading.texts) / np.log(10)
+        sign = turn.astype(np.float32) * 2 - 1
+        odds = np.exp(np.clip(-sign * sum(w[place] * t for w, t in zip(held, x)), -30, 30))  # against the bit seen
+        total[own] -= np.bincount(lane, np.add.reduceat(np.log1p(odds), start))
+        error = sign * odds / (1 + odds)
+        # The slope of the errors is at most a quarter of the squares, so that no move overshoots.
+        squares = np.bincount(place, sum(t * t for t in x), minlength=len(rows)) * float(_SCALE) ** 2
+        pace = rate / (1 + rate * squares / 4) * float(_SCALE) ** 2
+        for w, t in zip(weights, x):
+            w[rows] += np.bincount(place, error * t, minlength=len(rows)) * pace
+    return total / np.log(10)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -349,42 +359,54 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")).select(F.col("word").cast("binary").alias("word"), "n"))
 
 
-def _spelling_counts(words: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """How often each symbol below END is needed to write ``words`` (word, n), none of which is a symbol."""
+def piece_counts(words: DataFrame) -> DataFrame:
+    """(piece binary, n) of all pieces of ``words`` (word, n), as cut_word cuts them."""
+    word = F.col("word").cast("string")
+    stem = F.rtrim(word, F.lit(_PUNCTUATION))
+    tail = F.concat(F.lit(_TAIL.decode()), F.substring(word, F.length(stem) + 1, F.length(word)))
+    pieces = F.when((stem == "") | (stem == word), F.array(word)).otherwise(F.array(stem, tail))
+    return (words.select(F.explode(pieces).alias("piece"), "n").groupBy("piece").agg(F.sum("n").alias("n"))
+            .select(F.col("piece").cast("binary").alias("piece"), "n"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(END)
-        for batch in batches:
-            if len(batch):
-                stems, rest = spell(vocabulary, batch["word"].tolist())
-                letters = np.frombuffer(b" ".join([*rest, b""]), dtype=np.uint8)
-                total += np.bincount(letters, np.repeat(batch["n"], [len(r) + 1 for r in rest]), minlength=END)
-                total += np.bincount(np.where(stems < 0, SPELLED, JOINED), batch["n"], minlength=END)
-        yield pd.DataFrame({"symbol": range(END), "n": total.astype(np.int64)})
-
-    counts = np.zeros(END, dtype=np.int64)
-    for row in words.mapInPandas(run, "symbol int, n long").groupBy("symbol").agg(F.sum("n").alias("n")).collect():
-        counts[row["symbol"]] = row["n"]
-    return counts
+
+def commonest(counts: DataFrame, key: str, limit: int, least: int) -> tuple[list[tuple[bytes, int]], int]:
+    """Up to ``limit`` keys of ``counts`` (key, n), the most frequent first, and the n that they all reach."""
+    sizes = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("keys")).collect()
+    held, reached = 0, 1 << 62
+    for row in sorted(sizes, key=lambda r: -r["size"]):
+        held += row["keys"]
+        if held > limit or 1 << row["size"] < least:
+            break
+        reached = 1 << row["size"]
+    rows = counts.where(F.col("n") >= reached).toLocalIterator()
+    return sorted(((bytes(r[key]), r["n"]) for r in rows), key=lambda r: (-r[1], r[0])), reached
 
 
-def learn_mixing(texts: DataFrame, words: DataFrame, common: list[tuple[bytes, int]], ends: int,
-                 max_fitted: int = 2_000) -> MixingModel:
-    """Learn code, tables and weights from ``texts`` (doc_id, data).
+def learn_mixing(texts: DataFrame, read: Reader, counts: np.ndarray, predictors: int, fitting: Column) -> MixingModel:
+    """Learn a model from ``texts`` (data): those marked ``fitting`` fit the weights, all others fill the tables.
 
-    ``words`` (word, n, is_common) counts all words, ``common`` repeats those that are symbols;
-    ``ends`` counts the texts. A twentieth of the texts, ``max_fitted`` at most by a hash of
-    doc_id, fit the weights; all others fill the tables, so that the weights are fitted on unseen
-    texts. The tables grow with the number of words, from 2^20 slots to 2^23, which keeps a task's counts under 140 MB.
+    ``counts`` tells how often each symbol occurs. The tables grow with their sum, from 2^20
+    slots to 2^23, which keeps a task's counts under 210 MB.
     """
-    vocabulary = {b"": END} | {word: END + 1 + rank for rank, (word, _) in enumerate(common)}
-    spelling = _spelling_counts(words.where("not is_common").select("word", "n"), vocabulary)
-    counts = np.concatenate([spelling, np.array([ends, *[n for _, n in common]], dtype=np.int64)])
-    code = symbol_code(counts)
+    code = huffman_code(counts)
     slot_bits = min(23, max(20, int(counts.sum()).bit_length() - 4))
-    fitting = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < int(min(0.05, max_fitted / max(1, ends)) * (1 << 53))
-    tables = count_contexts(texts.where(~fitting), words.where("is_common"), vocabulary, code, slot_bits)
-    return MixingModel(vocabulary, code, tables, fit_weights(texts.where(fitting), vocabulary, code, tables))
+    tables = count_contexts(texts.where(~fitting), read, code, slot_bits, predictors)
+    return MixingModel(code, tables, fit_weights(texts.where(fitting), read, code, tables))
+
+
+def _letter_counts(pieces: DataFrame) -> np.ndarray:
+    """How often each byte occurs in ``pieces`` (data); each ends with a line break."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(read_letters(batch.column(0).to_pylist()).symbols, minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(range(256), type=pa.int32()), pa.array(total)], ["letter", "n"])
+
+    counts = np.zeros(256, dtype=np.int64)
+    for row in pieces.mapInArrow(run, "letter int, n long").groupBy("letter").agg(F.sum("n").alias("n")).collect():
+        counts[row["letter"]] = row["n"]
+    return counts
 
 
 def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent: int = 200_000) -> DataFrame:
@@ -392,38 +414,53 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent:
 
     ``learned`` tells which documents the models learn from. base_score is the log10 probability
     by smoothed word counts, score that by context mixing. Null texts count as empty, and have their
-    end as only token. Up to ``frequent`` words that occur more than once, the most common ones, are
-    symbols of the model; others are spelled there, and meet their counts in a join.
+    end as only token; repeated rows are scored and learned one by one; an empty table gives no rows.
+    Up to ``frequent`` pieces are symbols of the model. All others meet their counts in a join.
     """
     data = docs.select("doc_id", F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary")).alias("data"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     training = data.where("learned")
     counts = materialize(word_counts(training), "word-counts")
-    sizes = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    pieces = materialize(piece_counts(counts), "piece-counts")
     ends = training.count()
-    total, distinct = sum(r["n"] for r in sizes) + ends, sum(r["words"] for r in sizes) + (ends > 0)
-    least, held = 64, 0
-    for row in sorted(sizes, key=lambda r: -r["size"]):
-        held += row["words"]
-        if held > frequent or row["size"] == 0:
-            break
-        least = row["size"]
-    words = counts.withColumn("is_common", F.floor(F.log2("n")) >= least)
-    common = sorted(((bytes(r["word"]), r["n"]) for r in words.where("is_common").toLocalIterator()), key=lambda r: (-r[1], r[0]))
-    model = learn_mixing(training, words, common, ends)
+    sums = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    total, distinct = sums["n"] + ends, sums["words"] + (ends > 0)
     whole = float(np.log10(total + 0.5 * (distinct + 1)))
-    # By symbol; the last place is that of spelled words, whose counts are joined below.
-    base_of = np.concatenate([np.zeros(END), np.log10(np.array([ends, *[n for _, n in common]]) + 0.5) - whole, [0.0]])
+    words, _ = commonest(counts, "word", frequent, least=2)
+    common, reached = commonest(pieces, "piece", frequent, least=LEAST)
+    vocabulary = Vocabulary([piece for piece, _ in common], [word for word, _ in words])
+    base_of = np.r_[np.log10(np.array([ends, *[n for _, n in words]]) + 0.5) - whole, 0.0]  # last: words joined below
+
+    # A piece that is no symbol: each known one gives up a part of its count, which unknown ones share.
+    rare = pieces.where(F.col("n") < reached)
+    seen = rare.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                    F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()
+    part = (seen["once"] + 0.5) / (seen["pieces"] + 1)
+    unknown = float(np.log10(part * seen["pieces"] / seen["n"])) if seen["n"] else 0.0
+
+    def read(texts: list[bytes]) -> Iterator[Reading]:
+        return (vocabulary.read(group)[0] for group in grouped(texts))
+
+    def read_pieces(texts: list[bytes]) -> Iterator[Reading]:
+        return iter([read_letters(texts)] if texts else [])
+
+    def one_in(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FITTING)) == 0
+
+    symbols = np.array([ends, seen["n"], *[n for _, n in common]], dtype=np.int64)
+    model = learn_mixing(training, read, symbols, 2, one_in("doc_id"))
+    spelled = rare.select(F.col("piece").alias("data"))
+    letters = learn_mixing(spelled, read_pieces, _letter_counts(spelled), len(_LETTERS_BACK), one_in("data"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, known, base, rest, score = [], [], [], [], []
-            for words in grouped(batch.column(1).to_pylist()):
-                reading = read_words(model.vocabulary, words)
-                size += [len(w) + 1 for w in words]
-                known.append(np.add.reduceat((reading.ids > END).astype(np.int64), reading.text_ids) + (ends > 0))
-                base.append(np.add.reduceat(base_of[reading.ids], reading.text_ids))
-                rest += [[w for w in own if w not in model.vocabulary] for own in words]
+            for group in grouped(batch.column(1).to_pylist()):
+                reading, ids, first = vocabulary.read(group)
+                size += [len(own) + 1 for own in group]
+                known.append(np.add.reduceat((ids > 0).astype(np.int64), first) + (ends > 0))
+                base.append(np.add.reduceat(base_of[ids], first))
+                rest += [vocabulary.rest(own) for own in group]
                 score.append(log10_probabilities(model, reading))
             if size:
                 yield pa.RecordBatch.from_arrays(
@@ -431,11 +468,29 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", frequent:
                      pa.array(rest, type=pa.list_(pa.binary())), pa.array(np.concatenate(score))],
                     ["doc_id", "n_tokens", "known", "base", "rest", "score"])
 
-    read = materialize(data.select("doc_id", "data").mapInArrow(
+    @F.pandas_udf("double")
+    def spelling(pieces: pd.Series) -> pd.Series:
+        cost, is_given = np.zeros(len(pieces)), pieces.notna().to_numpy()
+        if is_given.any():
+            cost[is_given] = log10_probabilities(letters, read_letters(pieces[is_given].tolist()))
+        return pd.Series(cost)
+
+    scored = materialize(data.select("doc_id", "data").mapInArrow(
         run, "doc_id long, n_tokens long, known long, base double, rest array<binary>, score double")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (read.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - whole).alias("rare")))
-    return read.drop("rest").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rare", F.lit(0.0))).alias("base_score"), "score")
+    # One join serves both: pieces stand behind a space, which no word holds.
+    space = F.lit(" ").cast("binary")
+    held = counts.select("word", "n").union(rare.select(F.concat(space, "piece"), "n"))
+    is_piece, n = F.substring("word", 1, 1) == space, F.col("n")
+    found = scored.select("row", F.explode("rest").alias("word")).join(held, "word", "left").select(
+        "row", is_piece.alias("is_piece"), "n",
+        spelling(F.when(is_piece & n.isNull(), F.expr("substring(word, 2)"))).alias("spelling"))
+    more = found.groupBy("row").agg(
+        F.count(F.when(~F.col("is_piece"), n)).alias("more_known"),
+        F.sum(F.when(~F.col("is_piece"), F.log10(F.coalesce(n, F.lit(0)) + 0.5) - whole)).alias("more_base"),
+        F.sum(F.when(F.col("is_piece"), F.coalesce(F.log10((n - part) / seen["n"]) if seen["n"] else F.lit(None),
+                                                   unknown + F.col("spelling")))).alias("more_score"))
+    added = lambda own, other: (F.col(own) + F.coalesce(other, F.lit(0)))
+    return scored.drop("rest").join(more, "row", "left").select(
+        "doc_id", "n_tokens", added("known", "more_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        added("base", "more_base").alias("base_score"), added("score", "more_score").alias("score"))

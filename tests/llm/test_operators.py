@@ -9,7 +9,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
-from macropanel.llm.context_mixing import END, read_words, score_texts
+from macropanel.llm.context_mixing import (
+    END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, huffman_code, log10_probabilities, score_texts,
+)
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.neighbours import nearest_neighbours
 from macropanel.llm.repeats import remove_repeats
@@ -188,12 +190,58 @@ def test_likelihood_counts_match_and_seen_words_are_likelier(documents):
 
 
 def test_a_text_reads_alike_alone_and_among_others():
-    vocabulary = {b"": END, b"the": END + 1, b"kato": END + 2}
-    texts = [b"the kato xyzzy the".split(), [], b"plugh kato \xff the xyzzy".split()]
-    together = read_words(vocabulary, texts)
+    vocabulary = Vocabulary([b"the", b"kato", b"\t,"], [b"the", b"the,"])
+    texts = [b"the, kato, xyzzy the".split(), [], b"plugh... kato \xff the xyzzy, |".split()]
+    together, _, _ = vocabulary.read(texts)
     cut = [*together.texts, len(together.symbols)]
     for i, words in enumerate(texts):
-        alone = read_words(vocabulary, [words])
+        alone, _, _ = vocabulary.read([words])
         assert (alone.symbols == together.symbols[cut[i]:cut[i + 1]]).all()
         for own, shared in zip(alone.contexts, together.contexts):
             assert (own == shared[cut[i]:cut[i + 1]]).all()
+    assert together.symbols[:cut[1]].tolist() == [2, 4, 3, 4, RARE, 2, END]
+    assert vocabulary.rest(texts[2]) == [b"plugh...", b" plugh", b" \t...", b"kato", b"\xff", b" \xff", b"xyzzy,", b" xyzzy", b"|", b" |"]
+
+
+def test_texts_are_scored_as_by_a_plain_loop_over_their_bits():
+    rng = np.random.default_rng(4)
+    code = huffman_code(np.array([5, 9, 1, 30, 2, 2]))
+    model = MixingModel(code, rng.integers(-60, 60, (2, 1 << 10)).astype(np.int8), rng.random((3, GATES)))
+    sizes = [1, STEP, 3 * STEP + 7]
+    symbols = rng.integers(0, 6, sum(sizes))
+    contexts = [rng.integers(0, 1 << 32, len(symbols), dtype=np.uint32) for _ in range(2)]
+    first = np.cumsum(sizes) - sizes
+    got = log10_probabilities(model, Reading(symbols, contexts, first), rate=0.05)
+    for text, (low, size) in enumerate(zip(first, sizes)):
+        weights, moves, squares, total = model.weights.copy(), np.zeros((3, GATES)), np.zeros(GATES), 0.0
+        for i in range(size):
+            if i % STEP == 0:
+                weights = weights + moves * 0.05 / (1 + 0.05 * squares / 4)
+                moves, squares = np.zeros((3, GATES)), np.zeros(GATES)
+            at = slice(low + i, low + i + 1)
+            turns, nodes, slots, _, _ = _bits(code, 10, symbols[at], [c[at] for c in contexts])
+            for bit, (turn, node) in enumerate(zip(turns, nodes)):
+                x = np.array([code.odds[node], *[t[s[bit]] for t, s in zip(model.tables, slots)]], dtype=float)
+                gate = min(GATES - 1, int(np.ceil(np.log2(1 + abs(x[-1])))))
+                p = 1 / (1 + np.exp(-(weights[:, gate] @ x) / 10))
+                total += np.log10(p if turn else 1 - p)
+                moves[:, gate] += (turn - p) * x / 10
+                squares[gate] += (x ** 2).sum() / 100
+        assert abs(got[text] - total) < 1e-3 * max(1, abs(total))
+
+
+def test_mixing_beats_word_counts_on_unseen_texts(documents):
+    # Made-up texts in which every word tells the next one.
+    rng, words = np.random.default_rng(2), [made_up_text(1) + str(i) for i in range(50)]
+    rows = []
+    for i in range(400):
+        at = int(rng.integers(50))
+        rows.append((i, " ".join(words[(at + k * 7) % 50] for k in range(60)), "s"))
+    got = score_texts(documents(rows), learned=F.col("doc_id") < 300).where("doc_id >= 300").toPandas()
+    assert (got.score > 0.7 * got.base_score).all()
+
+
+def test_no_texts_and_nothing_to_learn_from(documents):
+    assert score_texts(documents([(1, "a", "s")]).where("false"), learned=F.lit(True)).count() == 0
+    got = score_texts(documents([(1, "kato, mi", "s"), (2, None, "s")]), learned=F.lit(False)).toPandas()
+    assert (got.n_known == 0).all() and (got.train_tokens == 0).all() and np.isfinite(got.score).all()
