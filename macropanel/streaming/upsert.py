@@ -57,7 +57,8 @@ class MergeTarget:
         return self._runs
 
     def _record(self, batch_no: int, run: str, base: bool) -> None:
-        line = self.spark.createDataFrame([(batch_no, run, base)], APPLIED).coalesce(1)
+        line = self.spark.range(0, 1, 1, 1).select(
+            F.lit(batch_no).cast("bigint").alias("batch"), F.lit(run).alias("run"), F.lit(base).alias("base"))
         line.write.mode("append").parquet(f"{self.root}/applied")
         self._runs = sorted([*self._applied(), (batch_no, run, base)])
 
