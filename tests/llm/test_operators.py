@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
 from macropanel.llm.context_mixing import (
-    END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, huffman_code, log10_probabilities, score_texts,
+    END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, count_contexts, huffman_code, log10_probabilities,
+    pack_counts, read_letters, score_texts, unpack_counts,
 )
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.neighbours import nearest_neighbours
@@ -230,6 +231,27 @@ def test_texts_are_scored_as_by_a_plain_loop_over_their_bits():
         assert abs(got[text] - total) < 1e-3 * max(1, abs(total))
 
 
+def test_counts_come_from_few_tasks_however_texts_are_partitioned(spark, documents):
+    texts = documents([(i, made_up_text(5), "s") for i in range(400)]).select(F.col("text").cast("binary").alias("data"))
+    code, reads = huffman_code(np.ones(256, dtype=np.int64)), spark.sparkContext.accumulator(0)
+
+    def read(batch):
+        reads.add(1)
+        return iter([read_letters(batch)])
+
+    one, many = (count_contexts(texts.repartition(n), read, code, 16, 3, tasks=4) for n in (1, 40))
+    assert (one == many).all() and (one != 0).any()
+    assert reads.value <= 1 + 4
+
+
+def test_counts_of_any_size_are_packed_whole():
+    counts = np.zeros(1 << 16, dtype=np.int64)
+    assert (unpack_counts(pack_counts(counts)) == counts).all()
+    for largest in (1, 255, 256, 70_000, 1 << 40):
+        counts[largest % 1000] = largest
+        assert (unpack_counts(pack_counts(counts)) == counts).all()
+
+
 def test_mixing_beats_word_counts_on_unseen_texts(documents):
     # Made-up texts in which every word tells the next one.
     rng, words = np.random.default_rng(2), [made_up_text(1) + str(i) for i in range(50)]
