@@ -105,6 +105,14 @@ def test_edits_and_appends_give_the_encoding_from_scratch(rank_file):
     assert piece.ids() == encoder.walk(encoder.extend(piece.data, [-1]))
 
 
+def test_remembered_units_stay_bounded(rank_file):
+    encoder = bpe.TextEncoder(bpe.BatchEncoder(bpe.read_ranks(rank_file)))
+    first = encoder.encode(["tokens of a text"])
+    encoder.packed |= {f" made up {i}": b"" for i in range(300_000)}
+    assert encoder.encode(["tokens of a text"]) == first
+    assert set(encoder.packed) == {"tokens", " of", " a", " text"}
+
+
 def test_toxicity_learns_stems_and_leaves_clean_texts(documents, spark):
     # "grolm" is an insult invented for this test.
     rows = [(i, made_up_text(30) + (" you grolm. " if i % 4 == 0 else ". ") + made_up_text(5), "s") for i in range(400)]
