@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
 from macropanel.llm.context_mixing import (
     END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, count_contexts, huffman_code, log10_probabilities,
-    pack_counts, read_letters, score_texts, unpack_counts,
+    pack_counts, read_letters, score_texts, unpack_counts, word_counts,
 )
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.neighbours import nearest_neighbours
@@ -260,6 +260,13 @@ def test_counts_of_any_size_are_packed_whole():
         assert (unpack_counts(pack_counts(counts)) == counts).all()
 
 
+def test_word_counts_lower_ascii_letters_and_cut_at_ascii_white_space(spark):
+    texts = ["The the\tÀ à", "", "the\u00a0end \x0b THE\r\n"]
+    data = spark.createDataFrame([(t.encode(),) for t in texts], "data binary").repartition(2)
+    assert {bytes(r["word"]).decode(): r["n"] for r in word_counts(data).collect()} == {
+        "the": 3, "À": 1, "à": 1, "the\u00a0end": 1}
+
+
 def test_mixing_beats_word_counts_on_unseen_texts(documents):
     # Made-up texts in which every word tells the next one.
     rng, words = np.random.default_rng(2), [made_up_text(1) + str(i) for i in range(50)]
