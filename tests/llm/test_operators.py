@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on small rows made up for the tests."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from macropanel.llm import bpe, line_dedup, mixing, quality, simhash, toxicity
 from macropanel.llm.context_mixing import (
-    END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, count_contexts, huffman_code, log10_probabilities,
-    pack_counts, read_letters, score_texts, unpack_counts, word_counts,
+    END, GATES, RARE, STEP, MixingModel, Reading, Vocabulary, _bits, asked_once, count_contexts, huffman_code,
+    log10_probabilities, pack_counts, read_letters, score_texts, unpack_counts, word_counts,
 )
 from macropanel.llm.near_vectors import near_vector_groups
 from macropanel.llm.neighbours import nearest_neighbours
@@ -212,6 +213,29 @@ def test_a_text_reads_alike_alone_and_among_others():
     assert vocabulary.rest(texts[2]) == [b"plugh...", b" plugh", b" \t...", b"kato", b"\xff", b" \xff", b"xyzzy,", b" xyzzy", b"|", b" |"]
 
 
+def test_a_word_that_is_its_own_piece_is_asked_for_once():
+    rest = [b"plugh...", b" plugh", b" \t...", b"kato", b"\xff", b" \xff", b" \xff", b"xyzzy", b" \t,"]
+    assert asked_once(rest) == [b"plugh...", b" plugh", b" \t...", b"kato", b"\n\xff", b" \xff", b"xyzzy", b" \t,"]
+
+
+def test_many_short_texts_are_scored_in_little_memory():
+    rng = np.random.default_rng(6)
+    model = MixingModel(huffman_code(np.full(1 << 10, 5)), rng.integers(-60, 60, (2, 1 << 10)).astype(np.int8),
+                        rng.random((3, GATES)))
+    symbols, first = rng.integers(0, 1 << 10, 200_000), np.arange(0, 200_000, 5)
+    contexts = [rng.integers(0, 1 << 32, len(symbols), dtype=np.uint32) for _ in range(2)]
+    tracemalloc.start()
+    try:
+        got = log10_probabilities(model, Reading(symbols, contexts, first))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60e6
+    last = slice(first[-1], None)
+    alone = log10_probabilities(model, Reading(symbols[last], [c[last] for c in contexts], np.array([0])))
+    assert abs(got[-1] - alone[0]) < 1e-4
+
+
 def test_texts_are_scored_as_by_a_plain_loop_over_their_bits():
     rng = np.random.default_rng(4)
     code = huffman_code(np.array([5, 9, 1, 30, 2, 2]))
