@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from macropanel import jobs
 from macropanel.plans import bonds, gaps, neutral, series, survey
-from macropanel.session import new_run_folder
+from macropanel.session import new_run_folder, shuffles_sized_for
 from macropanel.sources import files
 from macropanel.sources.sinks import write_new_table
 from macropanel.sources.workbooks import UNREADABLE, read_gap_workbooks
@@ -38,7 +38,8 @@ def import_survey_feed(spark: SparkSession, pages: files.Paths, out_dir: str | N
     """The current forecast table from the survey feed's JSON pages."""
     out = out_dir or new_run_folder(spark, "import_survey_feed")
     records = _survey(spark, pages, out, one_page_a_file)
-    return write_new_table(survey.current_forecasts(records), f"{out}/current")
+    with shuffles_sized_for(spark, records.count()):
+        return write_new_table(survey.current_forecasts(records), f"{out}/current")
 
 
 def _quotes(spark: SparkSession, quote_files: files.Paths, out: str) -> DataFrame:

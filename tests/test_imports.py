@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from macropanel import imports
+from macropanel import imports, session
 from macropanel.sources import files
 from macropanel.sources.sinks import latest_run
 
@@ -55,6 +55,22 @@ def test_survey_pages(spark, tmp_path):
     assert rows(again, "indicator", "median") == rows(got, "indicator", "median")
 
 
+def test_current_forecasts_are_shuffled_into_more_partitions_for_more_rows(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    (tmp_path / "a.json").write_text(page(*[RECORD | {"survey_id": i} for i in range(50)]))
+    write, seen = imports.write_new_table, {}
+
+    def noted(df, table, *more):
+        seen[table.rsplit("/", 1)[1]] = spark.conf.get(setting, None)
+        return write(df, table, *more)
+
+    monkeypatch.setattr(session, "ROWS_A_PARTITION", 2)
+    monkeypatch.setattr(imports, "write_new_table", noted)
+    assert imports.import_survey_feed(spark, str(tmp_path / "a.json"), str(tmp_path / "out")).count() == 50
+    assert seen["current"] == "25"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_quote_files(spark, tmp_path):
     head = "type;issuer;maturity;day;buy;sell;buy price;sell price;base price"
     first = [head, 'Bond;E1;15/05/2035;02/01/2024;6,15;;;;', '"a;b ""c""\r\nd";" E1 ";15/05/2035;02/01/2024;;;;;1,5',
