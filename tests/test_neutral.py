@@ -6,8 +6,9 @@ import pytest
 
 from data_folder import tables
 from compare import assert_same_rows, duckdb_views, spark_rows
-from macropanel import jobs
+from macropanel import jobs, session
 from macropanel.plans import gaps_sql, series_sql, survey_sql
+from macropanel.sources.tables import SCHEMAS
 from test_estimators import hamilton_dense, hp_dense
 
 GDP = "GDP at market prices, volume index, seasonally adjusted"
@@ -179,3 +180,14 @@ def test_policy_stance_matches_its_inputs(spark, folder):
     m = got.merge(want, on=["survey_id", "economy", "date_quarter"])
     assert np.allclose(m["stance_4y"], m["real_rate"] - m["survey_4y"])
     assert np.allclose(m["stance_1y_hp"], m["real_rate"] - m["survey_1y_hp"])
+
+
+def test_estimates_are_shuffled_into_more_partitions_for_more_rows(spark, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    points = spark.createDataFrame([(1, None, None, None)] * 50, SCHEMAS["series_points"])
+    monkeypatch.setattr(session, "ROWS_A_PARTITION", 2)
+    monkeypatch.setattr(jobs, "_estimates", lambda spark, *inputs: spark.conf.get(setting, None))
+    seen = jobs.neutral_estimates(spark, empty["survey_forecasts"], points, empty["series_catalog"],
+                                  empty["gap_sheet_cells"], empty["bond_quotes"])
+    assert seen == "25" and spark.conf.get(setting, None) is None
